@@ -182,3 +182,113 @@ def latest_valid_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     out = g.groupBy(KEY).agg(F.max(TS).alias("last_ts"), F.max(known).alias("aqi_ts"),
                              F.max_by(F.col("aqi"), known).alias("aqi"))
     return out.select(KEY, "last_ts", "aqi_ts", "aqi", fx.band(F.col("aqi")).alias("band"))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the stored tables that state what the feature jobs
+# return; the tests compare each job with its statement.
+
+def _grid_sql(tail: int | None = None) -> str:
+    nan = ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in FILLED)
+    src = "readings"
+    if tail is not None:
+        src = (f"(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY city ORDER BY timestamp DESC)"
+               f" AS _pos FROM readings) WHERE _pos <= {tail})")
+    cols = ", ".join(FILLED)
+    return f"""
+r AS (SELECT city, timestamp, {nan} FROM {src}),
+a AS (SELECT * EXCLUDE (_rn) FROM (
+        SELECT city, date_trunc('hour', timestamp) AS ts, timestamp AS source_ts, {cols},
+          row_number() OVER (PARTITION BY city, date_trunc('hour', timestamp) ORDER BY timestamp) AS _rn
+        FROM r) WHERE _rn = 1),
+s AS (SELECT city, unnest(generate_series(min(ts), max(ts), INTERVAL 1 HOUR)) AS ts FROM a GROUP BY city),
+g AS (SELECT s.city, s.ts AS timestamp, a.source_ts, {", ".join("a." + c for c in FILLED)}
+      FROM s LEFT JOIN a USING (city, ts))"""
+
+
+_W = "PARTITION BY city ORDER BY timestamp"
+
+
+def _ffill_sql(src: str, columns, limit: int | None) -> str:
+    frame = "UNBOUNDED PRECEDING" if limit is None else f"{limit} PRECEDING"
+    cols = ", ".join(f"last_value({c} IGNORE NULLS) OVER ({_W} ROWS BETWEEN {frame} AND CURRENT ROW) AS {c}"
+                     for c in columns)
+    return f"SELECT * REPLACE ({cols}) FROM {src}"
+
+
+def _bfill_sql(src: str, columns) -> str:
+    cols = ", ".join(
+        f"coalesce({c}, first_value({c} IGNORE NULLS) OVER ({_W} ROWS BETWEEN CURRENT ROW AND "
+        f"UNBOUNDED FOLLOWING)) AS {c}" for c in columns)
+    return f"SELECT * REPLACE ({cols}) FROM {src}"
+
+
+def _derived_sql(src: str, rolling_min: int) -> str:
+    lag_cols = ", ".join(f"lag(aqi, {k}) OVER ({_W}) AS aqi_lag_{k}h" for k in LAG_HOURS)
+    w24 = f"({_W} ROWS BETWEEN 23 PRECEDING AND CURRENT ROW)"
+    cal = ("CAST(hour(timestamp) AS BIGINT) AS hour, CAST(isodow(timestamp) - 1 AS BIGINT) AS day_of_week, "
+           "CAST(day(timestamp) AS BIGINT) AS day_of_month, CAST(month(timestamp) AS BIGINT) AS month")
+    return (f"SELECT *, {lag_cols}, CASE WHEN count(aqi) OVER {w24} >= {rolling_min} "
+            f"THEN avg(aqi) OVER {w24} END AS {ROLLING_COLUMN}, {cal} FROM {src}")
+
+
+_CYCLICAL_SQL = ("sin(2 * pi() * hour / 24) AS hour_sin, cos(2 * pi() * hour / 24) AS hour_cos, "
+                 "sin(2 * pi() * month / 12) AS month_sin, cos(2 * pi() * month / 12) AS month_cos, "
+                 "sin(2 * pi() * day_of_week / 7) AS dow_sin, cos(2 * pi() * day_of_week / 7) AS dow_cos")
+
+
+def _features_sql(serving: bool) -> str:
+    derived = LAG_COLUMNS + [ROLLING_COLUMN]
+    if serving:
+        body = (f"WITH {_grid_sql(SERVING.history_rows)}, "
+                f"f1 AS ({_ffill_sql('g', FILLED, None)}), f2 AS ({_bfill_sql('f1', FILLED)}), "
+                f"d AS ({_derived_sql('f2', 1)}), "
+                f"d2 AS ({_ffill_sql('d', derived, None)}), d3 AS ({_bfill_sql('d2', derived)}) ")
+        last = "d3"
+    else:
+        body = (f"WITH {_grid_sql()}, f1 AS ({_ffill_sql('g', FILLED, 3)}), "
+                f"d AS ({_derived_sql('f1', 6)}) ")
+        last = "d"
+    cols = ", ".join(["city", "timestamp"] + FILLED + ["day_of_month"] + derived)
+    return body + f"SELECT {cols}, {_CYCLICAL_SQL} FROM {last}"
+
+
+HOURLY_GRID_SQL = f"WITH {_grid_sql()} SELECT city, timestamp, source_ts, {', '.join(FILLED)} FROM g"
+FORWARD_FILL_LIMITED_SQL = (f"WITH {_grid_sql()} SELECT city, timestamp, {', '.join(FILLED)} "
+                            f"FROM ({_ffill_sql('g', FILLED, 3)})")
+FORWARD_FILL_SQL = (f"WITH {_grid_sql()} SELECT city, timestamp, {', '.join(FILLED)} "
+                    f"FROM ({_ffill_sql('g', FILLED, None)})")
+BACKWARD_FILL_SQL = (f"WITH {_grid_sql()}, f1 AS ({_ffill_sql('g', FILLED, None)}) "
+                     f"SELECT city, timestamp, {', '.join(FILLED)} FROM ({_bfill_sql('f1', FILLED)})")
+LAG_FEATURES_SQL = (f"WITH {_grid_sql()}, f1 AS ({_ffill_sql('g', FILLED, 3)}) SELECT city, timestamp, "
+                    + ", ".join(f"lag(aqi, {k}) OVER ({_W}) AS aqi_lag_{k}h" for k in LAG_HOURS) + " FROM f1")
+ROLLING_MEAN_SQL = (f"WITH {_grid_sql()}, f1 AS ({_ffill_sql('g', FILLED, 3)}) SELECT city, timestamp, "
+                    f"CASE WHEN count(aqi) OVER w >= 6 THEN avg(aqi) OVER w END AS {ROLLING_COLUMN} FROM f1 "
+                    f"WINDOW w AS ({_W} ROWS BETWEEN 23 PRECEDING AND CURRENT ROW)")
+FUTURE_TARGETS_SQL = (f"WITH {_grid_sql()}, f1 AS ({_ffill_sql('g', FILLED, 3)}) SELECT city, timestamp, ["
+                      + ", ".join(f"lead(aqi, {h}) OVER ({_W})" for h in range(1, MAX_HORIZON + 1))
+                      + "]::DOUBLE[] AS targets FROM f1")
+CALENDAR_FEATURES_SQL = (f"WITH {_grid_sql()} SELECT city, timestamp, CAST(hour(timestamp) AS BIGINT) AS hour, "
+                         "CAST(isodow(timestamp) - 1 AS BIGINT) AS day_of_week, "
+                         "CAST(day(timestamp) AS BIGINT) AS day_of_month, "
+                         "CAST(month(timestamp) AS BIGINT) AS month FROM g")
+CYCLICAL_FEATURES_SQL = (f"WITH {_grid_sql()}, c AS (SELECT city, timestamp, hour(timestamp) AS hour, "
+                         "month(timestamp) AS month, isodow(timestamp) - 1 AS day_of_week FROM g) "
+                         f"SELECT city, timestamp, {_CYCLICAL_SQL} FROM c")
+TRAINING_FEATURES_SQL = _features_sql(serving=False)
+SERVING_FEATURES_SQL = _features_sql(serving=True)
+FORECAST_READINESS_SQL = (
+    f"WITH sf AS ({SERVING_FEATURES_SQL}), n AS (SELECT *, row_number() OVER (PARTITION BY city "
+    "ORDER BY timestamp DESC) AS _rn, count(*) OVER (PARTITION BY city) AS grid_rows FROM sf) "
+    "SELECT city, timestamp AS origin_ts, grid_rows, list_filter(["
+    + ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in BASE_INPUTS)
+    + "], lambda x: x IS NOT NULL) AS missing, len(list_filter(["
+    + ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in BASE_INPUTS)
+    + "], lambda x: x IS NOT NULL)) = 0 AS ready FROM n WHERE _rn = 1")
+LATEST_VALID_READING_SQL = (
+    f"WITH {_grid_sql(SERVING.history_rows)}, l AS (SELECT city, max(timestamp) AS last_ts, "
+    "max(timestamp) FILTER (WHERE aqi IS NOT NULL) AS aqi_ts, "
+    "arg_max(aqi, timestamp) FILTER (WHERE aqi IS NOT NULL) AS aqi FROM g GROUP BY city) "
+    "SELECT city, last_ts, aqi_ts, aqi, CASE WHEN aqi IS NULL OR aqi < 0 THEN NULL WHEN aqi <= 50 THEN 'Good' "
+    "WHEN aqi <= 100 THEN 'Moderate' WHEN aqi <= 150 THEN 'Unhealthy for Sensitive Groups' "
+    "WHEN aqi <= 200 THEN 'Unhealthy' WHEN aqi <= 300 THEN 'Very Unhealthy' ELSE 'Hazardous' END AS band FROM l")

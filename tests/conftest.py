@@ -26,7 +26,8 @@ def spark():
     builder = (SparkSession.builder.master("local[*]").appName("aerocast-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false"))
     s = builder.getOrCreate()
     s.sparkContext.setLogLevel("ERROR")
     if not (s.sparkContext.getConf().get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
