@@ -263,3 +263,11 @@ _SCORES_SQL = """count(*) AS n, sqrt(avg(e * e)) AS rmse, avg(abs(e)) AS mae,
 FORECAST_VERIFICATION_SQL = _PAIRS_SQL + f"SELECT bucket, {_SCORES_SQL} FROM p GROUP BY bucket"
 REGRESSION_METRICS_SQL = (_PAIRS_SQL + f"SELECT model_version, bucket, {_SCORES_SQL} "
                           "FROM p GROUP BY model_version, bucket")
+
+
+FORMAT_FORECAST_SQL = _CLAMPED_SQL + """
+SELECT forecast_id, strftime(target_ts, '%Y-%m-%d %H:%M UTC') AS time_label,
+  strftime(target_ts, '%a %b %d, %H:%M UTC') AS alert_label, round_even(prediction, 1) AS value_1dp,
+  CAST(CAST(round_even(prediction, 0) AS BIGINT) AS VARCHAR) AS value_0dp
+FROM f
+"""

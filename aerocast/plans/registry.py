@@ -83,10 +83,14 @@ def model_inputs(features: list[str], key: Column, horizon: Column) -> list[Colu
     return out
 
 
+def zscore(x: Column, mean: float, scale: float) -> Column:
+    """(x - mean) / scale; a zero scale is read as 1 (a constant input)."""
+    return (x - F.lit(float(mean))) / F.lit(float(scale) if scale else 1.0)
+
+
 def standardised(champion: Champion, inputs: list[Column]) -> list[Column]:
-    """(x - mean) / scale per input; a zero scale is read as 1 (constant input)."""
-    return [(x - F.lit(float(m))) / F.lit(float(s) if s else 1.0)
-            for x, m, s in zip(inputs, champion.means, champion.scales)]
+    """Z-scores of each input with the champion's stored means and scales."""
+    return [zscore(x, m, s) for x, m, s in zip(inputs, champion.means, champion.scales)]
 
 
 def linear_prediction(champion: Champion, key: Column, horizon: Column) -> Column:

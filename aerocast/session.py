@@ -63,3 +63,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/aerocast/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialise(spark: SparkSession, df):
+    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
+
+    Used where one expensive result feeds several passes (training sets);
+    unlike a local checkpoint it survives the loss of an executor.
+    """
+    shared_dir(spark)
+    return df.checkpoint(eager=True)
