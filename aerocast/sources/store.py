@@ -43,6 +43,11 @@ class ObservationStore:
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as one new load and return them as written."""
-        path = f"{self.append_path}/load-{uuid.uuid4().hex}"
+        return self.append_named(rows, f"load-{uuid.uuid4().hex}")
+
+    def append_named(self, rows: DataFrame, name: str) -> DataFrame:
+        """Write ``rows`` as the load ``name`` (a ``load-`` folder); the folder
+        appears only when the write commits, so it marks the load as done."""
+        path = f"{self.append_path}/{name}"
         rows.select(*STORED_FIELDS).write.mode("error").parquet(path)
         return self.spark.read.schema(READINGS_SCHEMA).parquet(path)
