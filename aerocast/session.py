@@ -15,10 +15,11 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "aerocast",
-                  shuffle_partitions: int = 8) -> SparkSession:
+                  shuffle_partitions: int = 8, driver_memory: str = "12g") -> SparkSession:
     """A session with the settings the pipeline expects (for local runs and tests)."""
     return (
         SparkSession.builder.master(master).appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")

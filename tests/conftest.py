@@ -25,6 +25,7 @@ def spark():
 
     builder = (SparkSession.builder.master("local[*]").appName("aerocast-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "12g")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false"))
