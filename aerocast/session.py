@@ -66,11 +66,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/aerocast/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def materialise(spark: SparkSession, df):
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
+def materialise(spark: SparkSession, df, name: str = "table"):
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
 
-    Used where one expensive result feeds several passes (training sets);
-    unlike a local checkpoint it survives the loss of an executor.
+    Used where one expensive result feeds several passes (training sets,
+    micro-batch inputs).  The plan runs once, the lineage is cut, later
+    filters reach the Parquet scan, and the table survives the loss of an
+    executor.
     """
-    shared_dir(spark)
-    return df.checkpoint(eager=True)
+    path = f"{run_dir(spark, name)}/data"
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)

@@ -84,7 +84,7 @@ class LiveIngest:
         if _exists(self.spark, f"{self.store.append_path}/{load}"):
             return
         checked = live.checked_polls(batch.dropDuplicates(["poll_id"]))
-        checked = session.materialise(self.spark, checked)
+        checked = session.materialise(self.spark, checked, "live-batch")
         live.poll_rejects(checked).write.mode("overwrite").parquet(f"{self.work}/quarantine/epoch={epoch}")
         cand = live.candidates(checked, self.cities)
         cand.write.mode("overwrite").parquet(f"{self.work}/candidates/epoch={epoch}")
@@ -105,7 +105,7 @@ class LiveIngest:
         keep = (cand.join(stored.select(KEY, TS), [KEY, TS], "left_anti")
                 .withColumn("_rn", F.row_number().over(Window.partitionBy(KEY, TS).orderBy("poll_id")))
                 .where(F.col("_rn") == 1).drop("_rn"))
-        keep = session.materialise(self.spark, keep)
+        keep = session.materialise(self.spark, keep, "live-new-rows")
         first = keep.groupBy(KEY).agg(F.min(TS).alias("_first"))
         state = self._state(epoch)
         # cities whose rows are all newer than the state's newest reading use the state row
