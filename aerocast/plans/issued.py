@@ -36,15 +36,15 @@ def classify_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLASSIFY_BANDS_SQL = """
 SELECT forecast_id, value,
-  CASE WHEN value IS NULL OR isnan(value) OR value < 0 THEN NULL
+  CASE WHEN value IS NULL OR (CAST(value AS VARCHAR) IN ('nan', '-nan')) OR value < 0 THEN NULL
        WHEN value <= 50 THEN 'Good' WHEN value <= 100 THEN 'Moderate'
        WHEN value <= 150 THEN 'Unhealthy for Sensitive Groups' WHEN value <= 200 THEN 'Unhealthy'
        WHEN value <= 300 THEN 'Very Unhealthy' ELSE 'Hazardous' END AS band,
-  CASE WHEN value IS NULL OR isnan(value) OR value < 0 THEN NULL
+  CASE WHEN value IS NULL OR (CAST(value AS VARCHAR) IN ('nan', '-nan')) OR value < 0 THEN NULL
        WHEN value <= 50 THEN '#00e400' WHEN value <= 100 THEN '#ffff00'
        WHEN value <= 150 THEN '#ff7e00' WHEN value <= 200 THEN '#ff0000'
        WHEN value <= 300 THEN '#8f3f97' ELSE '#7e0023' END AS colour,
-  CASE WHEN isnan(value) THEN 'Hazardous'
+  CASE WHEN (CAST(value AS VARCHAR) IN ('nan', '-nan')) THEN 'Hazardous'
        WHEN value BETWEEN 0 AND 50 THEN 'Good' WHEN value BETWEEN 51 AND 100 THEN 'Moderate'
        WHEN value BETWEEN 101 AND 150 THEN 'Unhealthy for Sensitive Groups'
        WHEN value BETWEEN 151 AND 200 THEN 'Unhealthy'
@@ -82,10 +82,10 @@ def clamp_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLAMP_PREDICTIONS_SQL = """
 SELECT forecast_id, raw, clamped,
-  (clamped IS DISTINCT FROM raw) OR coalesce(isnan(raw), false) AS changed
+  (clamped IS DISTINCT FROM raw) OR coalesce((CAST(raw AS VARCHAR) IN ('nan', '-nan')), false) AS changed
 FROM (
   SELECT forecast_id, raw,
-    CASE WHEN raw IS NULL THEN NULL WHEN isnan(raw) OR raw <= 0 THEN 0.0 ELSE raw END AS clamped
+    CASE WHEN raw IS NULL THEN NULL WHEN (CAST(raw AS VARCHAR) IN ('nan', '-nan')) OR raw <= 0 THEN 0.0 ELSE raw END AS clamped
   FROM (SELECT DISTINCT forecast_id, predicted_aqi AS raw FROM issued_forecasts))
 """
 
@@ -129,7 +129,7 @@ def threshold_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
 _CLAMPED_SQL = """
 WITH c AS (
   SELECT *, CASE WHEN predicted_aqi IS NULL THEN NULL
-                 WHEN isnan(predicted_aqi) OR predicted_aqi <= 0 THEN 0.0 ELSE predicted_aqi END AS prediction
+                 WHEN (CAST(predicted_aqi AS VARCHAR) IN ('nan', '-nan')) OR predicted_aqi <= 0 THEN 0.0 ELSE predicted_aqi END AS prediction
   FROM (SELECT DISTINCT * FROM issued_forecasts)),
 f AS (SELECT *, origin_ts + horizon * INTERVAL 1 HOUR AS target_ts FROM c WHERE prediction IS NOT NULL)
 """
@@ -252,7 +252,7 @@ _PAIRS_SQL = _CLAMPED_SQL + """
   SELECT f.model_version, f.prediction, r.aqi AS outcome, f.prediction - r.aqi AS e,
     CASE WHEN f.horizon BETWEEN 1 AND 24 THEN 'short' WHEN f.horizon BETWEEN 25 AND 48 THEN 'medium'
          ELSE 'long' END AS bucket
-  FROM f JOIN (SELECT city, timestamp, CASE WHEN isnan(aqi) THEN NULL ELSE aqi END AS aqi FROM readings) r
+  FROM f JOIN (SELECT city, timestamp, CASE WHEN (CAST(aqi AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE aqi END AS aqi FROM readings) r
     ON r.city = f.city AND r.timestamp = f.target_ts
   WHERE r.aqi IS NOT NULL)
 """

@@ -49,10 +49,23 @@ def duck_rows(con, sql: str, digits: int = 6) -> tuple[list[str], list[tuple]]:
     return cols, canonical(cur.fetchall(), digits)
 
 
-def assert_same(sdf, con, sql: str, digits: int = 6) -> None:
+def _close(x, y, rel: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return abs(x - y) <= rel * max(1.0, abs(x), abs(y))
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, rel) for a, b in zip(x, y))
+    return x == y
+
+
+def assert_same(sdf, con, sql: str, digits: int = 9, rel: float = 1e-7) -> None:
+    """Same columns, same row count, and rows equal up to a relative
+    tolerance on doubles.  Rows are paired after sorting on a coarse
+    rounding, so engine-specific last digits do not change the pairing."""
     cols, b = duck_rows(con, sql, digits)
     assert list(sdf.columns) == cols, (sdf.columns, cols)
     a = spark_rows(sdf, digits)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} duckdb {len(b)}"
-    diffs = [(x, y) for x, y in zip(a, b) if x != y]
+    coarse = lambda r: tuple((x is None, str(round(x, 3) if isinstance(x, float) else x)) for x in r)
+    a, b = sorted(a, key=coarse), sorted(b, key=coarse)
+    diffs = [(x, y) for x, y in zip(a, b) if not all(_close(p, q, rel) for p, q in zip(x, y))]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"
