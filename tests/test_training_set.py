@@ -59,7 +59,7 @@ def test_population_scale(spark):
 
 def test_ridge_closed_form_example(spark):
     df = spark.createDataFrame([("short", -1.0, 0.0), ("short", 1.0, 4.0)], "bucket string, x double, y double")
-    sums = ds.normal_equations(df, F.array(F.col("x")), F.col("y"), 1)["short"]
+    sums = ds.normal_equations(df, [F.col("x")], F.col("y"), 1)["short"]
     b0, w = ds.solve_ridge(sums, 1.0)
     assert b0 == pytest.approx(2.0) and w[0] == pytest.approx(4 / 3)
 
@@ -70,7 +70,7 @@ def test_ridge_equals_numpy_on_random_data(spark):
     y = x @ np.array([1.0, -2.0, 0.5, 0.0]) + 3 + rng.normal(scale=0.1, size=300)
     df = spark.createDataFrame([("short", *map(float, r), float(t)) for r, t in zip(x, y)],
                                "bucket string, a double, b double, c double, d double, y double")
-    sums = ds.normal_equations(df.repartition(3), F.array(*[F.col(c) for c in "abcd"]), F.col("y"), 4)["short"]
+    sums = ds.normal_equations(df.repartition(3), [F.col(c) for c in "abcd"], F.col("y"), 4)["short"]
     b0, w = ds.solve_ridge(sums, 1.0)
     xc = x - x.mean(0)
     w_np = np.linalg.solve(xc.T @ xc + np.eye(4), xc.T @ (y - y.mean()))
