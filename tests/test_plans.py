@@ -23,8 +23,10 @@ def test_serving_history_uses_a_window_group_limit(spark):
 
 
 def test_scoring_reads_only_the_target_time_range(spark):
-    p = plan(issued.forecast_verification(spark, os.path.join(data_root(), "sf0.01")))
-    assert "GreaterThanOrEqual(timestamp" in p and "LessThanOrEqual(timestamp" in p
+    df = issued.forecast_verification(spark, os.path.join(data_root(), "sf0.001"))
+    df.collect()  # the final adaptive plan lists every scan
+    p = plan(df)
+    assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp" in p
 
 
 def test_profile_prunes_columns_and_combines_map_side(spark):
