@@ -74,7 +74,7 @@ def forecast_frame(readings: DataFrame, champions: dict[str, registry.Champion])
 
 def write_forecasts(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write forecast rows (clustered by series) and read them back."""
-    df.repartition(KEY).sortWithinPartitions(KEY, "origin_ts", "horizon").write.mode("overwrite").parquet(path)
+    df.repartition(KEY).sortWithinPartitions(KEY, "origin_ts", "horizon").write.mode("error").parquet(path)
     return spark.read.parquet(path)
 
 
