@@ -135,7 +135,7 @@ def attribute_trees(spark: SparkSession, data_dir: str, params=None,
     """Shapley attributions of the short-bucket boosting model for every ready city.
 
     The model is fitted on the training side with the given sizes (the
-    original ones by default), saved under the run folder and read back as
+    default boosting sizes otherwise), saved under the run folder and read back as
     trees.  Each city's newest serving row at ``horizon`` is explained
     against its newest ``background_rows`` serving rows, on standardised
     inputs.  Returns (city, origin_ts, position, feature, impact).
