@@ -145,6 +145,10 @@ class LiveIngest:
     def appended(self) -> DataFrame:
         return self.store.appended()
 
+    def batch_counts(self) -> DataFrame:
+        """Rows inserted by each committed micro-batch (epoch, inserted)."""
+        return self.spark.read.parquet(self.counts_path).select("epoch", "inserted")
+
     def candidates(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.work}/candidates").drop("epoch")
 

@@ -47,6 +47,7 @@ def test_stream_restart_and_replay_change_nothing(spark):
     job = ingest.run_ingest(spark, data_dir, work=f"{work}/a")
     n = job.appended().count()
     assert n > 0
+    assert sum(r.inserted for r in job.batch_counts().collect()) == n
     job.run()  # restart from the same checkpoint
     assert job.appended().count() == n
     # replay every input file with a fresh checkpoint into the same store
