@@ -3,6 +3,7 @@ word hashes and joins that broadcast only after a size check."""
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -12,11 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text that a Python worker handles at once; a longer text is a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 #: Rows up to which a table may be broadcast.
 BROADCAST_ROWS = 200_000
 
+def release_memory() -> None:
+    """Give freed memory back to the system, as a Python worker lives on between tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: int = 0, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch where the running size of its text column passes ``limit``."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -35,6 +44,7 @@ def map_texts(rows: DataFrame, text: str, keep: list[str], work: Callable[..., d
     columns ``use``; it returns a list or array for each column of the DDL
     string ``result``.
     """
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 * SLICE_BYTES))
     names = [f"k{i}" for i in range(len(keep))]
     chosen = rows.select(F.col(text).cast("string").alias("t"), *[F.col(k).alias(n) for k, n in zip(keep, names)],
                          *[F.col(u).alias(f"u{i}") for i, u in enumerate(use)])
@@ -48,6 +58,7 @@ def map_texts(rows: DataFrame, text: str, keep: list[str], work: Callable[..., d
                 yield pa.RecordBatch.from_arrays(
                     [*piece.columns[1:last], *(x if isinstance(x, pa.Array) else pa.array(x) for x in made.values())],
                     names=[*names, *made])
+            release_memory()
 
     made = chosen.mapInArrow(run, schema)
     return made.toDF(*keep, *made.columns[len(keep):])

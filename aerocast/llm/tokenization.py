@@ -66,6 +66,12 @@ def byte_table(path: str) -> list[bytes]:
     return tokens
 
 
+def token_bytes(ids: pa.ListArray, vocabulary: str) -> pa.BinaryArray:
+    """The bytes that each list of ids stands for."""
+    tokens = byte_table(vocabulary)
+    return pa.array([None if x is None else b"".join(map(tokens.__getitem__, x)) for x in ids.to_pylist()], pa.binary())
+
+
 LETTER = np.array([chr(b).isalpha() and b < 0x80 for b in range(256)])
 SIGN = np.array([b < 0x80 and not chr(b).isalnum() and not SPACE[b] for b in range(256)])
 
@@ -89,7 +95,7 @@ def chunk_bounds(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
 
 #: Ids of chunks that a worker has met, by rank file; it stops growing at CACHED_CHUNKS.
 _known: dict[str, dict[bytes, np.ndarray]] = {}
-CACHED_CHUNKS = 500_000
+CACHED_CHUNKS = 100_000
 PIECES = regex.compile(PATTERN)
 TO_CHARACTERS = dict(enumerate(byte_characters()))
 
@@ -111,7 +117,10 @@ def chunk_ids(chunks: list[bytes], vocabulary: str) -> list[np.ndarray]:
 
 def encode_texts(rows: DataFrame, vocabulary: str, keep: list[str], text: str = "text",
                  offsets: bool = False) -> DataFrame:
-    """Token ids of every whole text: columns ``keep``, ``ids``[, ``starts``, ``ends``]; one row per input row.
+    """Token ids of every whole text, decoded again: columns ``keep``, ``ids``, ``decoded``; one row per input row.
+
+    ``decoded`` has the bytes that the ids stand for.  With ``offsets`` the columns
+    after ``ids`` are ``starts`` and ``ends`` instead.
 
     ``starts`` and ``ends`` are the code points that each token covers; the
     tokens of a split character all cover it.  A null or empty text has no
@@ -125,7 +134,8 @@ def encode_texts(rows: DataFrame, vocabulary: str, keep: list[str], text: str =
         taken = sizes[cut.codes]
         ends = np.concatenate([[0], np.cumsum(taken)])
         at = np.repeat((np.cumsum(sizes) - sizes)[cut.codes] - ends[:-1], taken) + np.arange(ends[-1])
-        return {"ids": lists(flat[at], np.diff(ends[np.concatenate([[0], np.cumsum(cut.sizes)])]))}
+        found = lists(flat[at], np.diff(ends[np.concatenate([[0], np.cumsum(cut.sizes)])]))
+        return {"ids": found, "decoded": token_bytes(found, vocabulary)}
 
     def placed(texts: pa.StringArray) -> dict:
         found = [tokenizer(vocabulary).encode(t, add_special_tokens=False) for t in texts.to_pylist()]
@@ -136,19 +146,17 @@ def encode_texts(rows: DataFrame, vocabulary: str, keep: list[str], text: str =
 
     if offsets:
         return map_texts(rows, text, keep, placed, "ids array<int>, starts array<int>, ends array<int>")
-    return map_texts(rows, text, keep, encoded, "ids array<int>")
+    return map_texts(rows, text, keep, encoded, "ids array<int>, decoded binary")
 
 
-def decode_ids(rows: DataFrame, vocabulary: str, ids: str = "ids", bytes_column: str = "decoded") -> DataFrame:
-    """``rows`` with the bytes that their ids stand for.
+def decode_ids(rows: DataFrame, vocabulary: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """``rows`` with the bytes that their stored ids stand for; a null list gives null.
 
     The result is binary, because a slice of ids may begin or end inside a
     character; ``decode(decoded, 'UTF-8')`` reads the bytes of whole texts.
-    A null list gives null.
     """
-    @F.pandas_udf("binary")
-    def decoded(column):
-        tokens = byte_table(vocabulary)
-        return column.map(lambda x: None if x is None else b"".join(map(tokens.__getitem__, x.tolist())))
+    @F.arrow_udf("binary")
+    def read_back(lists_of_ids: pa.Array) -> pa.Array:
+        return token_bytes(lists_of_ids, vocabulary)
 
-    return rows.withColumn(bytes_column, decoded(F.col(ids)))
+    return rows.withColumn(decoded, read_back(F.col(ids)))

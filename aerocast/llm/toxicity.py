@@ -14,14 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerocast.llm.texts import Cut, map_texts, mix, slices, word_bounds
+from aerocast.llm.texts import Cut, map_texts, mix, release_memory, slices, word_bounds
 
 #: Features are hashed to so many weights.
 BUCKETS = 1 << 20
 #: Endings change with grammar, so a word also counts by its beginnings of these lengths.
 STEMS = range(3, 9)
 #: Labelled texts that a model learns from at most; those with the smallest hashes of their ids.
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 10_000
 PASSES = 3
 #: Scores from which a text counts as toxic.
 THRESHOLD = 0.3
@@ -114,10 +114,13 @@ def fit_toxicity(rows: DataFrame, labels: DataFrame, id_column: str = "doc_id",
         for batch in batches:
             for piece in slices(batch):
                 places, features = text_features(piece.column(0))
-                each = np.split(features, np.searchsorted(places, np.arange(1, len(piece))))
+                each = np.split(features.astype(np.int32), np.searchsorted(places, np.arange(1, len(piece))))
                 examples += zip(each, piece.column(1).to_pylist())
+            release_memory()
         found = learn(examples, penalty)
         kept = np.flatnonzero(found)
+        examples.clear()
+        release_memory()
         yield pa.RecordBatch.from_arrays([pa.array(kept), pa.array(found[kept])], names=["bucket", "weight"])
 
     ordered = texts.repartition(1).sortWithinPartitions(F.xxhash64("id", F.lit(1)), "t")

@@ -45,8 +45,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document's token ids, and whether they decode to its text."""
     ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
-    encoded = tokenization.encode_texts(docs, ranks, ["doc_id", "text"])
-    return tokenization.decode_ids(encoded, ranks).select(
+    return tokenization.encode_texts(docs, ranks, ["doc_id", "text"]).select(
         "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
         (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("lossless"))
 
