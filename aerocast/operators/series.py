@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window, WindowSpec
 
+from aerocast import session
 from aerocast.config import KEY, ROLLING_ROWS, TS
 
 
@@ -39,10 +40,10 @@ def attach_to_hours(readings: DataFrame, columns: Sequence[str], align: str = "f
         rows = readings
     else:
         raise ValueError(f"align must be 'floor' or 'exact', not {align!r}")
-    payload = F.struct(F.col(ts).alias("source_ts"), *[F.col(c) for c in columns])
+    # One min_by per column keeps this a hash aggregation; a struct of them would sort all readings.
     return (rows.groupBy(F.col(key), hour.alias("hour_ts"))
-            .agg(F.min_by(payload, F.col(ts)).alias("r"))
-            .select(key, F.col("hour_ts").alias(ts), "r.*"))
+            .agg(F.min(ts).alias("source_ts"), *[F.min_by(F.col(c), F.col(ts)).alias(c) for c in columns if c != ts])
+            .withColumnRenamed("hour_ts", ts))
 
 
 def hourly_grid(readings: DataFrame, columns: Sequence[str], align: str = "floor",
@@ -116,13 +117,35 @@ def previous_difference(value: str, key: str = KEY, ts: str = TS) -> Column:
 def newest_rows(df: DataFrame, n: int, key: str = KEY, ts: str = TS, pos: str = "pos") -> DataFrame:
     """The ``n`` newest rows per series, numbered from 1 for the newest.
 
-    ``row_number() <= n`` is planned as a window group limit, which keeps at
-    most ``n`` rows per series in every map task before the shuffle; a
-    series holding a large share of the table therefore sends only ``n`` rows
-    per task across the network.
+    Rows are counted per series and hour first, which finds the hour that
+    holds the ``n``-th row.  Only rows from that hour on are numbered, so a task
+    gets ``n`` rows of a series and one hour's readings at most, however many
+    map tasks the series is spread over.
     """
+    hours = df.groupBy(key, F.date_trunc("hour", F.col(ts)).alias("_hour")).agg(F.count(F.lit(1)).alias("_n"))
+    newer = F.coalesce(F.sum("_n").over(Window.partitionBy(key).orderBy(F.desc("_hour")).rowsBetween(
+        Window.unboundedPreceding, -1)), F.lit(0))
+    since = hours.withColumn("_newer", newer).where(F.col("_newer") < n).groupBy(key).agg(F.min("_hour").alias("_since"))
     w = Window.partitionBy(key).orderBy(F.col(ts).desc())
-    return df.withColumn(pos, F.row_number().over(w)).where(F.col(pos) <= n)
+    return from_times(df, since, key, ts).withColumn(pos, F.row_number().over(w)).where(F.col(pos) <= n)
+
+
+#: Series up to which a table of one row per series is broadcast.
+BROADCAST_SERIES = 500_000
+
+
+def from_times(df: DataFrame, since: DataFrame, key: str = KEY, ts: str = TS) -> DataFrame:
+    """Rows at or after their series' time in ``since`` (``key``, ``_since``).
+
+    The times are stored first: the earliest one then reaches the scan as a
+    filter, and their number decides whether they are broadcast, so that
+    the rows need no shuffle.
+    """
+    since = session.materialise(df.sparkSession, since, "since")
+    lo, series = since.agg(F.min("_since"), F.count("*")).first()
+    rows = df.where(F.col(ts) >= F.lit(lo))
+    return rows.join(F.broadcast(since) if series <= BROADCAST_SERIES else since, key).where(
+        F.col(ts) >= F.col("_since")).select(*df.columns)
 
 
 def sequence_numbers(df: DataFrame, key: str = KEY, ts: str = TS, seq: str = "seq") -> DataFrame:

@@ -87,9 +87,8 @@ WHERE pos <= 2024
 
 def trailing(readings: DataFrame, days: int = 30) -> DataFrame:
     """Rows at or after each city's newest time minus ``days`` days (an instant)."""
-    newest = readings.groupBy(KEY).agg(F.max(TS).alias("_newest"))
-    cutoff = F.col("_newest") - F.make_dt_interval(F.lit(days))
-    return readings.join(newest, KEY, "inner").where(F.col(TS) >= cutoff).drop("_newest")
+    since = readings.groupBy(KEY).agg((F.max(TS) - F.make_dt_interval(F.lit(days))).alias("_since"))
+    return ops.from_times(readings, since)
 
 
 def trailing_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +110,7 @@ def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = trailing(Tables(spark, data_dir).readings().select(KEY, TS, "aqi"))
     daily = rows.groupBy(KEY, F.to_date(TS).alias("date")).agg(
         F.avg("aqi").alias("mean_aqi"), F.count(F.lit(1)).alias("readings"))
-    return ops.date_calendar(daily).select(KEY, "date", "mean_aqi", "readings")
+    return ops.date_calendar(daily).select(KEY, "date", "mean_aqi", F.coalesce("readings", F.lit(0)).alias("readings"))
 
 
 DAILY_TREND_SQL = """
@@ -122,7 +121,7 @@ WITH k AS (
 d AS (SELECT city, date, avg(aqi) AS mean_aqi, count(*) AS readings FROM k GROUP BY city, date),
 s AS (SELECT city, CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date
       FROM d GROUP BY city)
-SELECT s.city, s.date, d.mean_aqi, d.readings FROM s LEFT JOIN d USING (city, date)
+SELECT s.city, s.date, d.mean_aqi, coalesce(d.readings, 0) AS readings FROM s LEFT JOIN d USING (city, date)
 """
 
 

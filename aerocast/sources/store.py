@@ -1,10 +1,12 @@
 """The observation store: a base table plus append-only loads.
 
 Loads never rewrite stored rows.  Each load is written to its own folder
-under the store's append path and read back from there, so the rows a load
-inserted are known exactly and a later read of the store sees them as
-stored.  Keys are kept unique by anti-joining every load against the store
-before writing; that is safe for one writer at a time.
+under the store's append path.  A row of a stream also names its poll and a
+revision: when a late poll changes what an appended row should say, a later
+load repeats the row with a higher revision, and readers take the highest.
+Rows of the base table are never revised.  Keys are kept unique by
+anti-joining every load against the store before writing; that is safe for
+one writer at a time.
 """
 
 from __future__ import annotations
@@ -13,10 +15,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerocast.sources.tables import READINGS_SCHEMA, normalise_readings
 
 STORED_FIELDS = READINGS_SCHEMA.fieldNames()
+LOAD_SCHEMA = T.StructType([*READINGS_SCHEMA.fields, T.StructField("poll_id", T.LongType()), T.StructField("revision", T.LongType())])
 
 
 class ObservationStore:
@@ -27,13 +31,23 @@ class ObservationStore:
         empty = spark.createDataFrame([], READINGS_SCHEMA)
         empty.write.mode("ignore").parquet(f"{self.append_path}/load-initial")
 
+    def loads(self, but: str | None = None) -> DataFrame:
+        """Appended rows as they stand, with ``poll_id`` and ``revision`` (both null for batch loads); ``but`` leaves one load out."""
+        rows = self.spark.read.schema(LOAD_SCHEMA).parquet(f"{self.append_path}/load-*")
+        if but:
+            rows = rows.where(~F.contains(F.col("_metadata.file_path"), F.lit(f"/{but}/")))
+        newest = F.max_by(F.struct(*LOAD_SCHEMA.fieldNames()), F.coalesce("revision", F.lit(-1))).alias("row")
+        return normalise_readings(rows.groupBy(F.col("city").alias("c"), F.col("timestamp").alias("t")).agg(newest).select("row.*"))
+
     def appended(self) -> DataFrame:
-        return normalise_readings(self.spark.read.schema(READINGS_SCHEMA).parquet(f"{self.append_path}/load-*"))
+        return self.loads().select(*STORED_FIELDS)
+
+    def base(self) -> DataFrame:
+        return normalise_readings(self.spark.read.schema(READINGS_SCHEMA).parquet(self.base_path))
 
     def read(self) -> DataFrame:
         """Every stored row, NaN read as NULL."""
-        base = normalise_readings(self.spark.read.schema(READINGS_SCHEMA).parquet(self.base_path))
-        return base.unionByName(self.appended())
+        return self.base().unionByName(self.appended())
 
     def keys_between(self, lo, hi) -> DataFrame:
         """Stored (city, timestamp, aqi) whose time lies in [lo, hi]; the time
@@ -43,11 +57,12 @@ class ObservationStore:
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as one new load and return them as written."""
-        return self.append_named(rows, f"load-{uuid.uuid4().hex}")
-
-    def append_named(self, rows: DataFrame, name: str) -> DataFrame:
-        """Write ``rows`` as the load ``name`` (a ``load-`` folder); the folder
-        appears only when the write commits, so it marks the load as done."""
-        path = f"{self.append_path}/{name}"
+        path = f"{self.append_path}/load-{uuid.uuid4().hex}"
         rows.select(*STORED_FIELDS).write.mode("error").parquet(path)
         return self.spark.read.schema(READINGS_SCHEMA).parquet(path)
+
+    def append_batch(self, rows: DataFrame, name: str) -> DataFrame:
+        """Write a stream batch's rows as its load ``name``; a retry of the batch replaces what a failed attempt left."""
+        path = f"{self.append_path}/{name}"
+        rows.select(*LOAD_SCHEMA.fieldNames()).write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(LOAD_SCHEMA).parquet(path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from aerocast.config import FILLED
 from aerocast.functions import scalar as fx
 from aerocast.operators import series as ops
+from aerocast.plans import models, reports
 from aerocast.sources import payloads as pl
 
 H = dt.timedelta(hours=1)
@@ -159,3 +161,27 @@ def test_number_reading(spark):
     assert [r.v for r in df.select(pl.to_number(F.col("e")).alias("v")).collect()] == [12.5, None, None, None,
                                                                                           None, 7.0]
     assert math.isclose(12.5, 12.5)
+
+
+def test_daily_trend_counts_absent_dates_as_zero(spark):
+    work = tempfile.mkdtemp(prefix="aerocast-trend-")
+    rows = [(T0, "a", 10.0), (T0 + 5 * H, "a", 20.0), (T0 + 50 * H, "a", None), (T0 - 24 * 40 * H, "a", 5.0), (T0, "b", 7.0)]
+    spark.createDataFrame(rows, "timestamp timestamp, city string, aqi double").write.parquet(f"{work}/readings.parquet")
+    day = T0.date()
+    assert sorted((r.city, r.date, r.mean_aqi, r.readings) for r in reports.daily_trend(spark, work).collect()) == [
+        ("a", day, 15.0, 2), ("a", day + dt.timedelta(1), None, 0), ("a", day + dt.timedelta(2), None, 1), ("b", day, 7.0, 1)]
+
+
+def test_newest_rows_of_a_busy_series_over_many_partitions(spark):
+    df = spark.range(5000, numPartitions=50).select(
+        F.when(F.col("id") < 4000, "busy").otherwise("calm").alias("city"),
+        F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") * 97).alias("timestamp"), "id")
+    got = {(r.city, r.pos): r.id for r in ops.newest_rows(df, 300).collect()}
+    assert got == {(c, k + 1): last - k for c, last in (("busy", 3999), ("calm", 4999)) for k in range(300)}
+
+
+def test_only_models_that_can_serve_are_published(spark):
+    saved = tempfile.mkdtemp(prefix="aerocast-model-")
+    reg = spark.createDataFrame([(1, None, saved), (2, None, "/no/such/model"), (3, [1.0], None), (4, None, None)],
+                                "model_id long, coefficients array<double>, model_path string")
+    assert {r.model_id for r in models.servable(spark, reg).collect()} == {1, 3}
