@@ -77,7 +77,11 @@ def phrase_matches(items: DataFrame, index: DataFrame, window: int = WINDOW, rar
     expected = found.join(small_side(items.drop("id")), "item").select(
         "id", "copy", "item", "size", "begin", F.col("at").alias("offset"), (F.col("begin") + F.col("at")).alias("at"), "word")
     expected = materialise(spark, expected.where("at >= 0"), "expected")
-    stored, wanted = index.alias("i"), small_side(expected).alias("e")
+    # Only texts with a candidate are compared, so most of the index stays where it is.
+    begun = materialise(spark, found.select("id", "copy").distinct(), "begun")
+    stored = index.alias("i").join(small_side(begun, limit=1_000_000).alias("b"), F.expr("i.copy = b.copy and i.id <=> b.id"),
+                                   "left_semi").alias("i")
+    wanted = small_side(expected).alias("e")
     same = stored.join(wanted, F.expr("i.word = e.word and i.at = e.at and i.copy = e.copy and i.id <=> e.id")).select("e.*").distinct()
     # Agreeing words in a row have the same difference of offset and rank.
     rank = F.row_number().over(Window.partitionBy("id", "copy", "item", "begin").orderBy("offset"))
