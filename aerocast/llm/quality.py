@@ -34,7 +34,7 @@ BYTE_CLASS = np.array([
 #: Shorter texts have no reliable histogram, so only the fixed rules judge them.
 LEAST_WORDS = 50
 #: Largest Jensen-Shannon distances (0 to 1) from the language.
-CHARACTER_DISTANCE = 0.2
+CHARACTER_DISTANCE = 0.17
 WORD_DISTANCE = 0.6
 
 
