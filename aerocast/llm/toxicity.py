@@ -11,10 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerocast.llm.texts import Cut, map_texts, mix, release_memory, slices, word_bounds
+from aerocast.llm.texts import Cut, map_texts, mix, release_memory, slices, text_bytes, word_bounds
 
 #: Features are hashed to so many weights.
 BUCKETS = 1 << 20
@@ -37,39 +38,54 @@ class Penalty:
     l2: float = 1.0
 
 
-def word_features(word: bytes) -> tuple[int, list[int]]:
-    """A word's hash, and the features that it has alone: itself and its beginnings."""
-    from xxhash import xxh64_intdigest as digest
+def word_features(words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's hash, and (word, feature) pairs in order of word: itself and its beginnings.
 
-    letters = "".join(filter(str.isalnum, word.decode().lower()))
-    return digest(letters), [digest(letters, 1), *(digest(letters[:k], 2) for k in STEMS if k < len(letters))]
+    Only letters and digits count, in lower case.  A beginning's hash is a sum
+    over its bytes and their places, so all of them come from one running sum.
+    """
+    data, bounds = text_bytes(pc.replace_substring_regex(pc.utf8_lower(words.cast(pa.string())), r"[^\pL\pN]+", ""))
+    place = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
+    running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix((data + 256 * (place + 1)).astype(np.uint64)))])
+    starts = running[bounds[:-1]]
+    hashes = mix(running[bounds[1:]] - starts)
+    letters = np.flatnonzero((data & 0xC0) != 0x80)  # where characters begin
+    first = np.searchsorted(letters, bounds)
+    owners, found = [np.arange(len(words))], [mix(hashes + np.uint64(1))]
+    for k in STEMS:
+        longer = np.flatnonzero(np.diff(first) > k)
+        owners.append(longer)
+        found.append(mix(running[letters[first[longer] + k]] - starts[longer] + np.uint64(2)))
+    owner = np.concatenate(owners)
+    order = np.argsort(owner, kind="stable")
+    return hashes, owner[order], np.concatenate(found)[order]
 
 
 def text_features(texts: pa.StringArray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """(text, feature) pairs, each once, in order of text; with ``weights`` only features whose weight isn't zero."""
     cut = Cut(texts, word_bounds)
+    if not len(cut.codes):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     places = np.repeat(np.arange(len(texts)), cut.sizes)
-    known = [word_features(w) for w in cut.distinct.to_pylist()]
-    hashes = np.array([h for h, _ in known], np.uint64)
     bucket = lambda x: (x % np.uint64(BUCKETS)).astype(np.int64)
-    own = bucket(np.array([f for _, fs in known for f in fs], np.uint64))
-    owner = np.repeat(np.arange(len(known)), [len(fs) for _, fs in known])
+    hashes, owner, own = word_features(cut.distinct)
+    own = bucket(own)
     if weights is not None:
         used = weights[own] != 0
         own, owner = own[used], owner[used]
-    sizes = np.bincount(owner, minlength=len(known))
-    taken = sizes[cut.codes] if len(known) else np.empty(0, np.int64)
-    at = np.repeat((np.cumsum(sizes) - sizes)[cut.codes] - (np.cumsum(taken) - taken), taken) + np.arange(taken.sum()) \
-        if len(known) else np.empty(0, np.int64)
+    sizes = np.bincount(owner, minlength=len(hashes))
+    taken = sizes[cut.codes]
+    at = np.repeat((np.cumsum(sizes) - sizes)[cut.codes] - (np.cumsum(taken) - taken), taken) + np.arange(taken.sum())
     found = [np.repeat(places, taken) * BUCKETS + own[at]]
     for gap in (1, 2):  # neighbours, and words with one word between them
         a, b = cut.codes[:-gap], cut.codes[gap:]
         inside = places[:-gap] == places[gap:]
-        joined = bucket(mix(hashes[a] * np.uint64(2 * gap + 1) + hashes[b])) if len(known) else np.empty(0, np.int64)
+        joined = bucket(mix(hashes[a] * np.uint64(2 * gap + 1) + hashes[b]))
         if weights is not None:
             inside &= weights[joined] != 0
         found.append(places[:-gap][inside] * BUCKETS + joined[inside])
-    return np.divmod(np.unique(np.concatenate(found)), BUCKETS)
+    pairs = np.sort(np.concatenate(found))
+    return np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], BUCKETS)
 
 
 def sigmoid(x):
