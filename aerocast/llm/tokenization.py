@@ -8,10 +8,12 @@ bytes have the lowest rank merges first.  Special tokens are ordinary text.
 from __future__ import annotations
 
 import base64
+from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,19 +59,23 @@ def tokenizer(path: str):
 
 
 @lru_cache(maxsize=4)
-def byte_table(path: str) -> list[bytes]:
+def byte_table(path: str) -> pa.BinaryArray:
     """The bytes of each token, in order of id."""
     ranks = read_ranks(path)
     tokens = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token
-    return tokens
+    return pa.array(tokens, pa.binary())
 
 
 def token_bytes(ids: pa.ListArray, vocabulary: str) -> pa.BinaryArray:
     """The bytes that each list of ids stands for."""
-    tokens = byte_table(vocabulary)
-    return pa.array([None if x is None else b"".join(map(tokens.__getitem__, x)) for x in ids.to_pylist()], pa.binary())
+    pieces = byte_table(vocabulary).take(ids.flatten())
+    _, bounds, data = pieces.buffers()
+    sizes = pc.fill_null(ids.value_lengths(), 0).to_numpy()
+    ends = np.frombuffer(bounds, np.int32)[np.concatenate([[0], np.cumsum(sizes)])]
+    whole = pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends), data])
+    return pc.if_else(ids.is_valid(), whole, pa.scalar(None, pa.binary())) if ids.null_count else whole
 
 
 LETTER = np.array([chr(b).isalpha() and b < 0x80 for b in range(256)])
@@ -94,22 +100,22 @@ def chunk_bounds(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 #: Ids of chunks that a worker has met, by rank file; it stops growing at CACHED_CHUNKS.
-_known: dict[str, dict[bytes, np.ndarray]] = {}
+_known: dict[str, dict[bytes, bytes]] = {}
 CACHED_CHUNKS = 100_000
 PIECES = regex.compile(PATTERN)
 TO_CHARACTERS = dict(enumerate(byte_characters()))
 
 
-def chunk_ids(chunks: list[bytes], vocabulary: str) -> list[np.ndarray]:
-    """Ids of each chunk; frequent chunks are encoded once per worker."""
+def chunk_ids(chunks: list[bytes], vocabulary: str) -> list[bytes]:
+    """Ids of each chunk, as the bytes of 32-bit numbers; frequent chunks are encoded once per worker."""
     known, model = _known.setdefault(vocabulary, {}), tokenizer(vocabulary).model
     found = list(map(known.get, chunks))
     for i, ids in enumerate(found):
         if ids is None:
             chunk = chunks[i]
             pieces = [chunk] if chunk.removeprefix(b" ").isalpha() else map(str.encode, PIECES.findall(chunk.decode()))
-            found[i] = np.array([token.id for piece in pieces
-                                 for token in model.tokenize(piece.decode("latin-1").translate(TO_CHARACTERS))], np.int32)
+            found[i] = array("i", [token.id for piece in pieces
+                                   for token in model.tokenize(piece.decode("latin-1").translate(TO_CHARACTERS))]).tobytes()
             if len(known) < CACHED_CHUNKS:
                 known[chunk] = found[i]
     return found
@@ -129,8 +135,8 @@ def encode_texts(rows: DataFrame, vocabulary: str, keep: list[str], text: str =
     def encoded(texts: pa.StringArray) -> dict:
         cut = Cut(texts, chunk_bounds)
         ids = chunk_ids(cut.distinct.to_pylist(), vocabulary)
-        sizes = np.array([len(x) for x in ids], np.int64)
-        flat = np.concatenate([np.empty(0, np.int32), *ids])
+        sizes = np.array(list(map(len, ids)), np.int64) // 4
+        flat = np.frombuffer(b"".join(ids), np.int32)
         taken = sizes[cut.codes]
         ends = np.concatenate([[0], np.cumsum(taken)])
         at = np.repeat((np.cumsum(sizes) - sizes)[cut.codes] - ends[:-1], taken) + np.arange(ends[-1])
