@@ -84,3 +84,21 @@ def test_training_features_use_no_later_readings(spark):
     b = {r.timestamp: tuple(r[c] for c in BASE_INPUTS) for r in fe.training_feature_rows(cut).collect()}
     assert all(a[t] == b[t] for t in b)
     assert FILLED[0] == "aqi"
+
+
+def test_ridge_job_equals_numpy_on_single_examples(spark):
+    """The fit from sums per hour against least squares over every expanded example."""
+    readings = complete_series(spark, 330).union(complete_series(spark, 300, "b").withColumn("aqi", F.col("aqi") * 2 + F.col("hour")))
+    ex = ds.examples(readings)
+    inputs = ds.model_input_columns(["a"])
+    train = ds.with_side(ex, ds.split_points(ex)).where("side = 'train'").select(
+        "bucket", "target_aqi", *[c.alias(f"i{i}") for i, (_, c) in enumerate(inputs)]).toPandas()
+    got = ds.ridge_coefficients(readings, ["a"]).toPandas()
+    assert set(got.bucket) == {"short", "medium", "long"}
+    for bucket, rows in train.groupby("bucket"):
+        x, y = rows.drop(columns=["bucket", "target_aqi"]).to_numpy(float), rows.target_aqi.to_numpy(float)
+        scale = np.where(np.ptp(x, axis=0) == 0, 1, x.std(0))
+        z = (x - x.mean(0)) / scale
+        w = np.linalg.solve(z.T @ z + np.eye(z.shape[1]), z.T @ (y - y.mean()))
+        found = got[got.bucket == bucket].sort_values("position").value.to_numpy()
+        assert np.allclose(found, [y.mean(), *w], rtol=1e-6, atol=1e-6)
