@@ -29,8 +29,8 @@ KINDS = (*PATTERNS, "term")
 
 #: Characters on either side of an entity whose words may reveal it.
 CONTEXT = 100
-#: Different texts that must hold a word beside an entity before their relation counts.
-SUPPORT = 3
+#: Texts without the entity that every word is taken to stand in besides those seen, so a small corpus proves no word rare.
+UNSEEN = 0.5
 #: Share of an entity's information from which a word is removed.
 DISCLOSURE = 0.9
 
@@ -83,24 +83,30 @@ def personal_spans(text: Column) -> Column:
         for kind, pattern in PATTERNS.items()]))
 
 
-def revealing_terms(contexts: DataFrame, texts: DataFrame, disclosure: float = DISCLOSURE, support: int = SUPPORT) -> DataFrame:
+def text_terms(texts: DataFrame) -> DataFrame:
+    """(``copy``, ``term``) for the different words of every text, in lower case."""
+    return texts.select("copy", F.explode(F.array_distinct(F.split(F.lower("t"), r"[^\p{L}]+"))).alias("term"))
+
+
+def revealing_terms(contexts: DataFrame, texts: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """(``entity``, ``term``) where the term carries at least the share ``disclosure`` of the entity's information.
 
     ``contexts`` has ``copy`` (the text), ``entity`` and ``words``; ``texts`` has ``copy``
-    and ``t``.  Equal texts count once.
+    and ``t``.  Equal texts count once.  Entities of a single text count as well.
     """
     spark = texts.sparkSession
-    beside = contexts.select("copy", "entity", F.explode("words").alias("term")).distinct().groupBy("entity", "term").agg(
-        F.count("*").alias("together")).where(F.col("together") >= support)
-    beside = materialise(spark, beside, "beside")
-    entities = contexts.groupBy("entity").agg(F.count_distinct("copy").alias("with_entity"))
-    asked = small_side(materialise(spark, beside.select("term").distinct(), "terms"))
-    spread = texts.select("copy", F.explode(F.array_distinct(F.split(F.lower("t"), r"[^\p{L}]+"))).alias("term")).join(
-        asked, "term", "left_semi").groupBy("term").agg(F.count_distinct("copy").alias("with_term"))
     total = texts.select("copy").distinct().count()
-    joined = beside.join(entities, "entity").join(spread, "term")
-    shared = F.log2(total * F.col("together") / (F.col("with_entity") * F.greatest("with_term", "together")))
-    return joined.where(shared >= disclosure * F.log2(total / F.col("with_entity"))).select("entity", "term")
+    shared = F.log2(total * F.col("together") / (F.col("with_entity") * (F.col("with_term") + UNSEEN)))
+    reveals = shared >= disclosure * F.log2(total / F.col("with_entity"))
+    pairs = materialise(spark, contexts.select("copy", "entity", F.explode("words").alias("term")).distinct(), "beside")
+    entities = contexts.groupBy("entity").agg(F.count_distinct("copy").alias("with_entity"))
+    # A word stands in at least the texts that have it beside an entity: most common words are settled by that.
+    least = pairs.groupBy("term").agg(F.count_distinct("copy").alias("with_term"))
+    likely = materialise(spark, pairs.groupBy("entity", "term").agg(F.count("*").alias("together")).join(entities, "entity").join(
+        least, "term").where(reveals).drop("with_term"), "likely")
+    asked = small_side(materialise(spark, likely.select("term").distinct(), "terms"))
+    spread = text_terms(texts).join(asked, "term", "left_semi").groupBy("term").agg(F.count_distinct("copy").alias("with_term"))
+    return likely.join(spread, "term").where(reveals).select("entity", "term")
 
 
 def find_personal_data(rows: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -120,8 +126,12 @@ def find_personal_data(rows: DataFrame, id_column: str = "doc_id", text: str = "
     marked = materialise(spark, texts.withColumn("spans", personal_spans(F.col("t"))).select(
         "id", "copy", "spans", near.alias("near")), "personal")
     contexts = marked.select("id", "copy", F.inline("near"))
-    revealed = revealing_terms(contexts, texts)
-    terms = materialise(spark, contexts.select("copy", "entity").distinct().join(revealed, "entity").groupBy("copy").agg(
+    revealed = materialise(spark, revealing_terms(contexts, texts), "revealed")
+    # An entity of many texts can have many terms, so only those that a text holds are joined to it.
+    holders = materialise(spark, contexts.select("copy", "entity").distinct().join(
+        small_side(revealed.select("entity").distinct()), "entity", "left_semi"), "holders")
+    held = text_terms(texts.join(small_side(holders.select("copy").distinct()), "copy", "left_semi")).distinct()
+    terms = materialise(spark, held.join(small_side(revealed), "term").join(holders, ["copy", "entity"]).groupBy("copy").agg(
         F.collect_set("term").alias("terms")), "revealing")
     found = texts.join(small_side(terms, F.size("terms") + 1), "copy").select(
         "copy", spans(F.col("t"), WORD, "term", lambda m: F.array_contains("terms", F.lower(m))).alias("more")).dropDuplicates(["copy"])
