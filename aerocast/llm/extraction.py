@@ -36,16 +36,26 @@ SIDE_NAMES = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
     "cookies disqus footer gdpr header login menu modal nav navbar navigation newsletter notice popup promo promotion related "
     "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Names that tell what the page around has or lacks, such as "has-sidebar".
+LAYOUT = re.compile(r"(?<![\w-])(?:has|no|with|without)[-_][\w-]*")
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 Block = tuple[str, int, int, bool, bool]  # text, words, linked words, beside the article, inside it
 
 
-def is_side(tag: str, attributes: str, in_main: bool) -> bool:
-    """Whether an element's names say that it stands beside the article; an article's own header doesn't."""
+def is_side(tag: str, attributes: str, in_main: bool, in_article: bool = False) -> bool:
+    """Whether an element's names say that it stands beside the article; an article's own header doesn't.
+
+    The names of the page and its main part describe layout, so they don't
+    count.  Those of an article also tell state and topic ("comments-open"), so
+    only whole names count, such as "comment", unless it stands in another one.
+    """
     if tag in SIDE_TAGS:
         return tag != "header" or not in_main
-    return any(not SIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", value.lower())) for value in NAMED.findall(attributes))
+    if tag in ("html", "body", "main"):
+        return False
+    between = r"[\s\"']+" if tag == "article" and not in_article else r"[^a-z]+"
+    return any(not SIDE_NAMES.isdisjoint(re.split(between, LAYOUT.sub(" ", value.lower()))) for value in NAMED.findall(attributes))
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -92,7 +102,8 @@ def text_blocks(html: str) -> list[Block]:
             if tag in ("p", "li") and opened and opened[-1][0] == tag:  # closed by the next one
                 opened.pop()
                 _, side, main = opened[-1] if opened else ("", False, False)
-            opened.append((tag, side or is_side(tag, m[4], main), main or tag in MAIN_TAGS))
+            in_article = tag == "article" and any(o[0] == tag for o in opened)
+            opened.append((tag, side or is_side(tag, m[4], main, in_article), main or tag in MAIN_TAGS))
     add(html[at:])
     close_block()
     return blocks
