@@ -22,7 +22,7 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
 #: Runs long enough to hold a key.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{12,}={0,2}(?![A-Za-z0-9+/_=-])")
 
 #: Random-looking strings that are no secrets: UUIDs, digests of known lengths, dates and numbered names.
 KNOWN = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
@@ -32,6 +32,9 @@ KNOWN = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
 
 #: Characters per token below which a candidate counts as random.
 CHARACTERS_PER_TOKEN = 2.1
+#: The same for runs under LONG characters or without digits, which are more often names.
+SHORT_CHARACTERS_PER_TOKEN = 1.8
+LONG = 20
 
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -46,6 +49,22 @@ def encoding(path: str):
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
 
 
+def random_below(run: str) -> float:
+    """Characters per token below which ``run`` counts as random; 0 if it can't be told from a name.
+
+    Short runs and those without digits must be letters and digits alone, as
+    paths and symbols also need many tokens.  Letters alone must mix cases
+    beyond a first capital, as rare words and surnames don't.
+    """
+    digits = re.search("[0-9]", run)
+    if KNOWN.fullmatch(run) or not re.search("[A-Za-z]", run):
+        return 0
+    if digits and len(run) >= LONG:
+        return CHARACTERS_PER_TOKEN
+    mixed = re.search("[a-z]", run) and re.search("[A-Z]", run[1:])
+    return SHORT_CHARACTERS_PER_TOKEN if run.isalnum() and (digits or mixed) else 0
+
+
 def secret_spans(text: str, vocabulary: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) in code points, ordered by start and then by kind.
 
@@ -56,9 +75,8 @@ def secret_spans(text: str, vocabulary: str) -> list[tuple[str, int, int]]:
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     fixed = [s[1:] for s in spans]
     for m in CANDIDATE.finditer(text):
-        run = m[0]
-        if re.search("[0-9]", run) and re.search("[A-Za-z]", run) and not KNOWN.fullmatch(run) \
-                and len(run) < CHARACTERS_PER_TOKEN * len(encoding(vocabulary).encode_ordinary(run)) \
+        run, limit = m[0], random_below(m[0])
+        if limit and len(run) < limit * len(encoding(vocabulary).encode_ordinary(run)) \
                 and not any(a < m.end() and m.start() < b for a, b in fixed):
             spans.append(("random", *m.span()))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
