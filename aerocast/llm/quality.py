@@ -28,7 +28,7 @@ SYMBOLS = b"#*$%&|<>"
 #: Class of each UTF-8 byte: 0-6 as CHARACTER_CLASSES, 7 for the later bytes of a character.
 CHARACTER_CLASSES = ("lower", "upper", "digit", "space", "symbol", "mark", "beyond ASCII")
 BYTE_CLASS = np.array([
-    3 if SPACE[b] else 4 if b in SYMBOLS else 2 if chr(b).isdigit() else 6 if b >= 0xC0 else 7 if b >= 0x80
+    6 if b >= 0xC0 else 7 if b >= 0x80 else 3 if SPACE[b] else 4 if b in SYMBOLS else 2 if chr(b).isdigit()
     else 0 if chr(b).islower() else 1 if chr(b).isupper() else 5 for b in range(256)])
 
 #: Shorter texts have no reliable histogram, so only the fixed rules judge them.
