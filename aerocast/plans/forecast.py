@@ -28,7 +28,8 @@ def ready_rows(readings: DataFrame) -> DataFrame:
     return fe.newest_serving_rows(readings).where(F.size("missing") == 0).drop("missing")
 
 
-def _by_bucket(values: dict[str, Column]) -> Column:
+def by_bucket(values: dict[str, Column]) -> Column:
+    """The value of the bucket that the row's ``horizon`` belongs to."""
     expr = None
     for name, lo, hi in BUCKETS:
         cond = F.col("horizon").between(lo, hi)
@@ -60,12 +61,12 @@ def forecast_frame(readings: DataFrame, champions: dict[str, registry.Champion])
     rows = ready_rows(readings).withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(MAX_HORIZON))))
     rows = rows.withColumn("horizon", F.col("horizon").cast("bigint"))
     if all(c.is_linear for c in champions.values()):
-        raw = _by_bucket({b: registry.linear_prediction(c, F.col(KEY), F.col("horizon"))
+        raw = by_bucket({b: registry.linear_prediction(c, F.col(KEY), F.col("horizon"))
                           for b, c in champions.items()})
         rows = rows.withColumn("raw", raw)
     else:
         rows = _tree_predictions(rows, champions)
-    version = _by_bucket({b: F.lit(c.version).cast("bigint") for b, c in champions.items()})
+    version = by_bucket({b: F.lit(c.version).cast("bigint") for b, c in champions.items()})
     return rows.select(
         KEY, "origin_ts", "horizon", fx.add_hours(F.col("origin_ts"), F.col("horizon")).alias(TS),
         fx.horizon_bucket(F.col("horizon")).alias("bucket"), version.alias("model_version"),

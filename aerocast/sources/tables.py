@@ -50,6 +50,21 @@ REGISTRY_SCHEMA = T.StructType([
     T.StructField("intercept", D), T.StructField("metrics", METRICS_TYPE),
     T.StructField("trained_at", TSX),
 ])
+SAVED_MODELS_SCHEMA = T.StructType([
+    T.StructField("model_id", L), T.StructField("bucket_name", S), T.StructField("algorithm", S),
+    T.StructField("features", T.ArrayType(S)), T.StructField("means", T.ArrayType(D)),
+    T.StructField("scales", T.ArrayType(D)), T.StructField("intercept", D), T.StructField("tree_weight", D),
+    T.StructField("trained_at", TSX),
+])
+SAVED_TREES_SCHEMA = T.StructType([
+    T.StructField("model_id", L), T.StructField("tree", L), T.StructField("node", L), T.StructField("feature", L),
+    T.StructField("threshold", D), T.StructField("left_node", L), T.StructField("right_node", L),
+    T.StructField("value", D),
+])
+SAVED_LAYERS_SCHEMA = T.StructType([
+    T.StructField("model_id", L), T.StructField("layer", L), T.StructField("unit", L),
+    T.StructField("weights", T.ArrayType(D)), T.StructField("bias", D),
+])
 
 
 def nan_to_null(c: Column) -> Column:
@@ -129,3 +144,12 @@ class Tables:
 
     def registry(self) -> DataFrame:
         return read_registry(self.spark, self.path("model_registry"))
+
+    def saved_models(self) -> DataFrame:
+        return _read(self.spark, self.path("saved_models"), SAVED_MODELS_SCHEMA)
+
+    def saved_trees(self) -> DataFrame:
+        return _read(self.spark, self.path("saved_trees"), SAVED_TREES_SCHEMA)
+
+    def saved_layers(self) -> DataFrame:
+        return _read(self.spark, self.path("saved_layers"), SAVED_LAYERS_SCHEMA)
