@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerocast.llm import chat, decontamination, extraction, quality, sanitisation, secrets, simhash, substrings, tokenization, toxicity
+from aerocast.llm import (alignment, chat, counting, decontamination, extraction, quality, sanitisation, secrets, simhash, substrings,
+                          tokenization, toxicity, whitening)
 from aerocast.session import materialise
 from aerocast.sources.tables import table_path
 
@@ -121,3 +122,22 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_toxicity(documents, weights, ["doc_id"]).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds one training sequence."""
+    return counting.count_tokens(read(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"), ["doc_id"]).withColumn(
+        "over_limit", F.col("n_tokens") > counting.TOKEN_LIMIT)
+
+
+def align_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers stand for each other in every document: counts, and a digest of the groups."""
+    made = alignment.align_tokenizers(read(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"), ["doc_id"])
+    return made.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                       F.when(F.col("n_a") > 0, digest(F.col("groups"))).otherwise("").alias("groups_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the eight main axes of all, with unit variance along each."""
+    vectors = read(spark, folder, "embeddings").select("vec_id", whitening.whole_steps(F.col("embedding")).alias("vector"))
+    return whitening.whiten(vectors, ["vec_id"], "vector")

@@ -131,6 +131,18 @@ def matching(rows: DataFrame, keys: DataFrame, how: str, id_column: str, text: s
         (F.xxhash64(f"row.{text}") == F.col("key.copy")) & F.col(f"row.{id_column}").eqNullSafe(F.col("key.id")), how)
 
 
+def with_rare(counted: DataFrame, table: DataFrame, key: str, values: dict[str, str]) -> DataFrame:
+    """``counted`` with what its ``rest`` adds: each column of ``values`` grows by n times the named column of ``table``.
+
+    ``rest`` lists pairs of ``key`` and ``n`` for each ``row`` (unique).  Use it for keys that
+    few rows have; frequent ones are cheaper to look up where rows are made.
+    """
+    found = counted.select("row", F.inline("rest")).join(table, key).groupBy("row").agg(
+        *[F.sum(F.col("n") * F.col(v)).alias(f"more_{c}") for c, v in values.items()])
+    return counted.join(found, "row", "left").withColumns(
+        {c: F.col(c) + F.coalesce(f"more_{c}", F.lit(0)) for c in values}).select(*counted.columns)
+
+
 def unused(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``rows`` has it."""
     while name.lower() in map(str.lower, rows.columns):

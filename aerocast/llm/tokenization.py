@@ -38,13 +38,15 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 @lru_cache(maxsize=4)
 def tokenizer(path: str):
-    """A ``tokenizers`` encoder for a rank file.
+    """A ``tokenizers`` encoder for a rank file, or the one that a ``.json`` file describes.
 
     Every split of a token into two known tokens becomes a merge with that
     token's rank, so any adjacent pair merges that a rank file allows.
     """
     from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
+    if path.endswith(".json"):
+        return Tokenizer.from_file(path)
     ranks, chars = read_ranks(path), byte_characters()
     shown = {token: "".join(chars[b] for b in token) for token in ranks}
     merges = [(shown[token[:i]], shown[token[i:]])
