@@ -3,12 +3,12 @@
 Both tokenizers cut the same bytes, so their tokens meet wherever both end.
 The sorted ends of the two are merged in pieces of equal work: a binary search
 along each diagonal of the merge finds where a piece begins in either list, so
-pieces need nothing from each other.  Every piece gives the ends that both
-lists share in it; tokens between two shared ends are a group, whichever
-pieces they lie in.  All pairs of a group are links.
+pieces need nothing from each other, however long a text is.  Every piece
+gives the ends that both lists share in it.  Tokens between two shared ends are a
+group, whichever pieces they lie in, and all pairs of a group are links.
 
-Neither tokenizer joins text across a space that follows a visible character, so texts
-are cut there, and a stretch that texts share is encoded and merged once per worker.
+Texts are encoded once and their ids stored.  A first pass over the ids counts in how
+many texts each pair of ids is linked; a second one adds the counts up for each text.
 """
 
 from __future__ import annotations
@@ -22,57 +22,51 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerocast.llm.texts import SPACE, Cut, lists, map_texts, release_memory, slices, with_rare
-from aerocast.llm.tokenization import byte_characters, chunk_ids, tokenizer
+from aerocast.llm.texts import lists, map_texts, release_memory, with_rare
+from aerocast.llm.tokenization import byte_characters, text_ids, token_bytes, tokenizer
 from aerocast.session import materialise
 
 #: Ends that one piece of the merge takes from both lists together.
-PIECE = 1 << 16
+PIECE = 1 << 17
 #: Links that may be listed at once; a larger group is counted by distinct ids.
 LISTED = 1 << 12
-#: Most frequent pairs that every worker holds (17 bytes each).
+#: Most frequent pairs that every worker holds (24 bytes each).
 COMMON = 500_000
-#: Pairs that a task gathers before it adds up their documents.
+#: Pairs that a task gathers before it adds up their texts.
 HELD = 2_000_000
-#: Stretches of text that a worker remembers.
-CACHED = 100_000
 
 
 @lru_cache(maxsize=4)
-def byte_level(path: str) -> list[bytes]:
+def byte_level(path: str) -> pa.BinaryArray:
     """Bytes of each token of a byte-level tokenizer, by id."""
     of = {c: b for b, c in enumerate(byte_characters())}
     vocabulary = tokenizer(path).get_vocab()
     tokens = [b""] * (max(vocabulary.values()) + 1)
     for token, i in vocabulary.items():
         tokens[i] = bytes(of[c] for c in token)
-    return tokens
+    return pa.array(tokens, pa.binary())
 
 
 @lru_cache(maxsize=4)
-def pieces_of(path: str) -> tuple:
-    """A sentencepiece model and the bytes of each of its pieces, by id.
-
-    It must cut texts at spaces that follow other characters, as byte-pair models do by default.
-    """
+def piece_model(path: str) -> tuple:
+    """A sentencepiece model, and the bytes of each of its pieces by id."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path)
     names = [model.id_to_piece(i) for i in range(len(model))]
-    if any("▁" in name.lstrip("▁") for name in names):
-        raise ValueError(f"{path}: pieces that go on behind a space are not supported")
-    return model, [bytes([int(n[3:5], 16)]) if model.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
+    return model, pa.array([bytes([int(n[3:5], 16)]) if model.is_byte(i) else n.replace("▁", " ").encode()
+                            for i, n in enumerate(names)], pa.binary())
 
 
-def stretches(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cut texts before a space that follows a visible character (one that can't be a wide space by its bytes)."""
-    behind = np.concatenate([np.zeros(3, np.uint8), data])[:len(data) + 2]
-    wide = np.isin(behind[:-2], [0xE1, 0xE2, 0xE3]) | (behind[1:-1] == 0xC2)
-    before = behind[2:]
-    cut = (data == 0x20) & ~SPACE[before] & ~((before < 0x20) | ((before >= 0x80) & wide))
-    cut[starts[starts < len(data)]] = True
-    begins = np.flatnonzero(cut)
-    return begins, np.append(begins[1:], len(data))[:len(begins)]
+def encode_both(texts: pa.StringArray, first: str, second: str) -> dict:
+    """Ids ``a`` and ``b`` of each text; none for empty texts and those that the second tokenizer changes."""
+    model, table = piece_model(second)
+    whole = pc.binary_join_element_wise("", texts, " ")  # both tokenizers read a space before the text
+    found = model.encode(texts.to_pylist(), num_threads=1)
+    b = lists(np.fromiter((i for ids in found for i in ids), np.int32), list(map(len, found)))
+    same = pc.and_(pc.equal(token_bytes(b, table), whole.cast(pa.binary())), pc.greater(pc.binary_length(texts), 0))
+    none = pa.scalar([], pa.list_(pa.int32()))
+    return {"a": pc.if_else(same, text_ids(whole, first), none), "b": pc.if_else(same, b, none)}
 
 
 def diagonal(a: np.ndarray, b: np.ndarray, steps: int) -> tuple[int, int]:
@@ -85,123 +79,86 @@ def diagonal(a: np.ndarray, b: np.ndarray, steps: int) -> tuple[int, int]:
         else:
             high = i
     i, j = low, steps - low
-    return i, j + (0 < i and j < len(b) and a[i - 1] == b[j])
+    return i, j + int(0 < i and j < len(b) and a[i - 1] == b[j])
 
 
 def shared_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the ends that both sorted lists have, found piece by piece."""
+    """Places of the ends that both rising lists have, found piece by piece."""
     bounds = [diagonal(a, b, steps) for steps in range(0, len(a) + len(b), PIECE)] + [(len(a), len(b))]
-    found = []
+    found = [(np.zeros(0, np.int64),) * 2]
     for (i, j), (i_end, j_end) in zip(bounds, bounds[1:]):
-        _, x, y = np.intersect1d(a[i:i_end], b[j:j_end], assume_unique=True, return_indices=True)
-        found.append((x + i, y + j))
+        x, y = a[i:i_end], b[j:j_end]
+        if len(x) and len(y):
+            first, last = min(x[0], y[0]), max(x[-1], y[-1])
+            ends = np.zeros((2, last - first + 1), bool)
+            ends[0, x - first], ends[1, y - first] = True, True
+            found.append((np.flatnonzero(ends[1, x - first]) + i, np.flatnonzero(ends[0, y - first]) + j))
     return np.concatenate([x for x, _ in found]), np.concatenate([y for _, y in found])
 
 
-def encode_pieces(texts: list[bytes], path: str) -> list[list[int] | None]:
-    """Piece ids of stretches that begin with a space; None where the pieces don't stand for the same bytes."""
-    model, names = pieces_of(path)
-    lone = model.encode("a ")[len(model.encode("a")):]  # the model gives no pieces for an empty text
-    found = [ids if text != b" " else lone for text, ids in zip(texts, model.encode([t[1:].decode() for t in texts], num_threads=1))]
-    return [ids if b"".join([names[i] for i in ids]) == text else None for text, ids in zip(texts, found)]
-
-
-class Aligned:
-    """A stretch's numbers of tokens (``sizes``: a, b, groups, links), its groups as text, and its id pairs with their multiplicities."""
-
-    __slots__ = ("sizes", "text", "pairs", "times")
-
-    def __init__(self, sizes: tuple, text: bytes, pairs: np.ndarray, times: np.ndarray):
-        self.sizes, self.text, self.pairs, self.times = sizes, text, pairs.tobytes(), times.tobytes()
-
-
-def align(texts: list[bytes], first: str, second: str) -> list[Aligned | None]:
-    """Groups and links of each stretch; None where the second tokenizer changes the text."""
-    width, sizes = len(pieces_of(second)[1]), np.array(list(map(len, byte_level(first))))
-    b_ids = encode_pieces(texts, second)
-    good = [i for i, ids in enumerate(b_ids) if ids is not None]
-    if not good:
-        return [None] * len(texts)
-    a_ids = [np.frombuffer(x, np.int32) for x in chunk_ids([texts[i] for i in good], first)]
-    b_ids = [b_ids[i] for i in good]
-    a, b = np.concatenate(a_ids).astype(np.int64), np.array([i for ids in b_ids for i in ids], np.int64)
-    at_a, at_b = shared_ends(np.cumsum(sizes[a]), np.cumsum(np.array(list(map(len, pieces_of(second)[1])))[b]))
-    a_from, b_from = np.append(0, at_a[:-1] + 1), np.append(0, at_b[:-1] + 1)
-    p, q = at_a + 1 - a_from, at_b + 1 - b_from
-    links = p * q
-
-    # Pairs of all groups that are small enough to list, then those of the others by distinct ids.
-    small = np.where(links <= LISTED, links, 0)
-    within = np.arange(small.sum()) - np.repeat(np.cumsum(small) - small, small)
-    across = np.repeat(q, small)
-    pairs = a[np.repeat(a_from, small) + within // across] * width + b[np.repeat(b_from, small) + within % across]
-    group, times = np.repeat(np.arange(len(links)), small), np.ones(len(pairs), np.int64)
-    large = np.flatnonzero(links > LISTED)
-    if len(large):
-        more = [(g, np.unique(a[a_from[g]:at_a[g] + 1], return_counts=True), np.unique(b[b_from[g]:at_b[g] + 1], return_counts=True)) for g in large]
-        pairs = np.concatenate([pairs, *[np.add.outer(x[0] * width, y[0]).ravel() for _, x, y in more]])
-        times = np.concatenate([times, *[np.outer(x[1], y[1]).ravel() for _, x, y in more]])
-        group = np.concatenate([group, *[np.full(len(x[0]) * len(y[0]), g) for g, x, y in more]])
-        order = np.argsort(group, kind="stable")
-        pairs, times, group = pairs[order], times[order], group[order]
-
-    a_ends = np.cumsum([len(x) for x in a_ids])
-    groups = np.append(0, np.searchsorted(at_a, a_ends))  # each stretch ends where both end
-    bounds, totals = np.searchsorted(group, groups), np.append(0, np.cumsum(links))
-    a_text, b_text = list(map(str, a.tolist())), list(map(str, b.tolist()))
-    spans = list(zip(a_from.tolist(), (at_a + 1).tolist(), b_from.tolist(), (at_b + 1).tolist()))
-    made: list[Aligned | None] = [None] * len(texts)
-    for k, i in enumerate(good):
-        g, h = groups[k], groups[k + 1]
-        text = ";".join([f"{','.join(a_text[w:x])}|{','.join(b_text[y:z])}" for w, x, y, z in spans[g:h]])
-        counts = (len(a_ids[k]), len(b_ids[k]), int(h - g), int(totals[h] - totals[g]))
-        made[i] = Aligned(counts, text.encode(), pairs[bounds[k]:bounds[k + 1]], times[bounds[k]:bounds[k + 1]])
-    return made
-
-
-_known: dict[tuple[str, str], dict[bytes, Aligned | None]] = {}
-
-
-class Batch:
-    """The alignment of a batch of texts.
-
-    ``places`` and ``codes`` name the text and the pair (in ``pairs``) of each kind of link, and ``times`` how
-    often it occurs; texts that the second tokenizer changes, and empty ones, have none.
+class Alignment:
+    """Groups and links of a batch of texts, given by the ids of both tokenizers.
+
+    Group g has the tokens ``a_from[g]`` to ``a_to[g]`` (exclusive) of all ids in order, likewise for b, and
+    belongs to text ``text_of[g]``.  Linked pairs of ids are coded as a * ``width`` + b: ``pairs`` has each once;
+    ``codes``, ``places`` (the text) and ``times`` describe all links in the order of texts.
     """
 
-    def __init__(self, texts: pa.StringArray, first: str, second: str):
-        whole = pc.binary_join_element_wise("", texts, " ")  # both tokenizers read a space before the text
-        self.cut = cut = Cut(whole, stretches)
-        known, chunks = _known.setdefault((first, second), {}), cut.distinct.to_pylist()
-        missing = [c for c in chunks if c not in known]
-        fresh = dict(zip(missing, align(missing, first, second))) if missing else {}
-        self.found = [known[c] if c in known else fresh[c] for c in chunks]
-        for chunk, made in fresh.items():
-            if len(known) >= CACHED:
-                break
-            known[chunk] = made
-
-        stretch_of = np.repeat(np.arange(len(texts)), cut.sizes)
-        changed = np.array([f is None for f in self.found], bool)[cut.codes]
-        self.good = (np.bincount(stretch_of[changed], minlength=len(texts)) == 0) & (pc.binary_length(texts).to_numpy(zero_copy_only=False) > 0)
-        kept = self.good[stretch_of]
-        self.stretch_of, self.codes_of = stretch_of[kept], cut.codes[kept].astype(np.int64)
-        flat = np.frombuffer(b"".join([f.pairs for f in self.found if f]), np.int64)
-        times = np.frombuffer(b"".join([f.times for f in self.found if f]), np.int64)
-        sizes = np.array([len(f.pairs) // 8 if f else 0 for f in self.found], np.int64)
-        self.pairs, local = np.unique(flat, return_inverse=True)
-        taken = sizes[self.codes_of]
-        at = np.repeat((np.cumsum(sizes) - sizes)[self.codes_of] - (np.cumsum(taken) - taken), taken) + np.arange(taken.sum())
-        self.places, self.codes, self.times = np.repeat(self.stretch_of, taken), local[at], times[at]
-
-    def documents(self) -> np.ndarray:
-        """How many texts have each pair."""
-        held = np.unique(self.places * len(self.pairs) + self.codes) % max(len(self.pairs), 1)
-        return np.bincount(held, minlength=len(self.pairs))
-
-
-def pair_counts(rows: DataFrame, text: str, first: str, second: str) -> DataFrame:
-    """Every linked id pair (``pair``), the number ``n`` of rows that have it, and whether that is its first id's highest (``best``)."""
+    def __init__(self, a: pa.ListArray, b: pa.ListArray, first: str, second: str):
+        size_a, size_b = pc.binary_length(byte_level(first)).to_numpy(), pc.binary_length(piece_model(second)[1]).to_numpy()
+        self.width = len(size_b)
+        self.a, self.b = (x.flatten().to_numpy(zero_copy_only=False).astype(np.int64) for x in (a, b))
+        self.n_a, self.n_b = (x.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64) for x in (a, b))
+        at_a, at_b = shared_ends(np.cumsum(size_a[self.a], dtype=np.int64), np.cumsum(size_b[self.b], dtype=np.int64))
+        self.a_to, self.b_to = at_a + 1, at_b + 1  # a text ends where both end, so no group leaves its text
+        self.a_from, self.b_from = (np.concatenate([[0], x])[:-1] for x in (self.a_to, self.b_to))
+        self.text_of = np.searchsorted(np.cumsum(self.n_a), at_a, "right")
+        p, q = self.a_to - self.a_from, self.b_to - self.b_from
+        self.links = p * q
+
+        # Pairs of all groups that are small enough to list, then those of the others by distinct ids.
+        small = np.where(self.links <= LISTED, self.links, 0)
+        group = np.repeat(np.arange(len(small)), small)
+        down, across = np.divmod(np.arange(len(group)) - (np.cumsum(small) - small)[group], q[group])
+        pairs, times = self.a[self.a_from[group] + down] * self.width + self.b[self.b_from[group] + across], np.ones(len(group), np.int64)
+        places = self.text_of[group]
+        for g in np.flatnonzero(self.links > LISTED):
+            x, n_x = np.unique(self.a[self.a_from[g]:self.a_to[g]], return_counts=True)
+            y, n_y = np.unique(self.b[self.b_from[g]:self.b_to[g]], return_counts=True)
+            at = np.searchsorted(places, self.text_of[g])
+            pairs = np.insert(pairs, at, np.add.outer(x * self.width, y).ravel())
+            times = np.insert(times, at, np.outer(n_x, n_y).ravel())
+            places = np.insert(places, at, np.full(len(x) * len(y), self.text_of[g]))
+        self.pairs, self.codes = np.unique(pairs, return_inverse=True)
+        self.places, self.times = places, times
+
+    def texts_with(self) -> np.ndarray:
+        """How many texts have each of ``pairs``."""
+        order = np.argsort(self.codes, kind="stable")  # places rise within each code
+        codes, places = self.codes[order], self.places[order]
+        new = np.ones(len(codes), bool)
+        new[1:] = (codes[1:] != codes[:-1]) | (places[1:] != places[:-1])
+        return np.bincount(codes[new], minlength=len(self.pairs))
+
+    def per_text(self, values: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Sums of whole numbers for each text, given in the order of texts."""
+        sums = np.concatenate([[0], np.cumsum(values)])
+        ends = np.searchsorted(places, np.arange(len(self.n_a) + 1))
+        return sums[ends[1:]] - sums[ends[:-1]]
+
+    def written(self) -> pa.Array:
+        """The groups of each text, as ``ids|ids`` joined by ``;``."""
+        def joined(ids: np.ndarray, begins: np.ndarray) -> pa.Array:
+            names = pa.array(np.arange(ids.max(initial=0) + 1)).cast(pa.string())
+            ends = np.append(begins, len(ids)).astype(np.int32)
+            return pc.binary_join(pa.ListArray.from_arrays(ends, names.take(pa.array(ids))), ",")
+
+        groups = pc.binary_join_element_wise(joined(self.a, self.a_from), joined(self.b, self.b_from), "|")
+        return pc.binary_join(lists(groups, np.bincount(self.text_of, minlength=len(self.n_a))), ";")
+
+
+def pair_counts(encoded: DataFrame, first: str, second: str) -> DataFrame:
+    """Every linked pair of ids (``pair``), the ``count`` of rows that have it, and whether that is its first id's highest (``best``)."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
 
@@ -209,23 +166,24 @@ def pair_counts(rows: DataFrame, text: str, first: str, second: str) -> DataFram
             pairs, at = np.unique(np.concatenate([p for p, _ in held]), return_inverse=True)
             return pairs, np.bincount(at, np.concatenate([n for _, n in held]), len(pairs)).astype(np.int64)
 
+        def passed_on(pairs: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(count)], ["pair", "count"])
+
         for batch in batches:
-            for part in slices(batch):
-                found = Batch(part.column(0), first, second)
-                held.append((found.pairs, found.documents()))
-                if sum(len(p) for p, _ in held) > HELD:
-                    held = [added()]
-                    if len(held[0][0]) > HELD // 2:
-                        yield pa.RecordBatch.from_arrays(list(map(pa.array, held.pop())), ["pair", "n"])
+            found = Alignment(batch.column(0), batch.column(1), first, second)
+            held.append((found.pairs, found.texts_with()))
+            if sum(len(p) for p, _ in held) > HELD:
+                held = [added()]
+                if len(held[0][0]) > HELD // 2:
+                    yield passed_on(*held.pop())
         if held:
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, added())), ["pair", "n"])
+            yield passed_on(*added())
         release_memory()
 
-    width = len(pieces_of(second)[1])
-    whole = rows.select(F.coalesce(F.col(text).cast("string"), F.lit("")).alias("t"))
-    counts = whole.mapInArrow(gather, "pair long, n long").where("n > 0").groupBy("pair").agg(F.sum("n").alias("n"))
-    highest = F.max("n").over(Window.partitionBy(F.floor(F.col("pair") / width)))
-    return counts.select("pair", "n", (F.col("n") == highest).cast("long").alias("best"))
+    width = len(piece_model(second)[1])
+    counts = encoded.select("a", "b").mapInArrow(gather, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count"))
+    highest = F.max("count").over(Window.partitionBy(F.floor(F.col("pair") / width)))
+    return counts.select("pair", "count", (F.col("count") == highest).cast("long").alias("best"))
 
 
 def align_tokenizers(rows: DataFrame, first: str, second: str, keep: list[str], text: str = "text") -> DataFrame:
@@ -241,41 +199,32 @@ def align_tokenizers(rows: DataFrame, first: str, second: str, keep: list[str],
     Repeated rows stay and count each; other columns are ignored.
     """
     spark = rows.sparkSession
-    counts = materialise(spark, pair_counts(rows, text, first, second), "pairs")
-    common = counts.orderBy(F.desc("n"), "pair").limit(COMMON).toArrow().sort_by("pair")
-    held = spark.sparkContext.broadcast([common[c].to_numpy() for c in ("pair", "n", "best")])
-
-    def aligned(texts: pa.StringArray) -> dict:
-        found, (pairs, n, best) = Batch(texts, first, second), held.value
-        at = np.minimum(np.searchsorted(pairs, found.pairs), max(len(pairs) - 1, 0))
-        there = pairs[at] == found.pairs if len(pairs) else np.zeros(len(found.pairs), bool)
-
-        def total(values: np.ndarray, places: np.ndarray) -> np.ndarray:
-            sums = np.append(0, np.cumsum(values))
-            ends = np.searchsorted(places, np.arange(len(texts) + 1))
-            return sums[ends[1:]] - sums[ends[:-1]]
-
-        def links(values: np.ndarray) -> np.ndarray:
-            return total(np.where(there, values[at], 0)[found.codes] * found.times, found.places) if len(pairs) else np.zeros(len(texts), np.int64)
-
-        sizes = np.array([f.sizes if f else (0,) * 4 for f in found.found], np.int64).reshape(-1, 4)[found.codes_of]
-        parts = pa.array([f.text if f else b"" for f in found.found], pa.binary()).cast(pa.string()).take(pa.array(found.codes_of))
-        rare = ~there[found.codes]
-        keys, where = np.unique(found.places[rare] * (len(found.pairs) + 1) + found.codes[rare], return_inverse=True)
-        places, codes = np.divmod(keys, len(found.pairs) + 1)
-        times = np.bincount(where, found.times[rare], len(keys)).astype(np.int64)
-        rest = pa.StructArray.from_arrays([pa.array(found.pairs[codes]), pa.array(times)], ["pair", "n"])
-        return {**{name: total(sizes[:, i], found.stretch_of) for i, name in enumerate(("n_a", "n_b", "n_groups", "n_links"))},
-                "n_best": links(best), "count_sum": links(n),
-                "groups": pc.binary_join(lists(parts, np.bincount(found.stretch_of, minlength=len(texts))), ";"),
-                "rest": lists(rest, np.bincount(places, minlength=len(texts)))}
-
     inner = ["row", *[f"keep{i}" for i in range(len(keep))]]
     numbered = rows.select(F.monotonically_increasing_id().alias("row"), *[F.col(k).alias(n) for k, n in zip(keep, inner[1:])], F.col(text).alias("whole"))
+    encoded = materialise(spark, map_texts(numbered, "whole", inner, lambda texts: encode_both(texts, first, second), "a array<int>, b array<int>"), "ids")
+    counts = materialise(spark, pair_counts(encoded, first, second), "pairs")
+    common = counts.orderBy(F.desc("count"), "pair").limit(COMMON).toArrow().sort_by("pair")
+    held = spark.sparkContext.broadcast([common[c].to_numpy() for c in ("pair", "count", "best")])
     results = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-    made = map_texts(numbered, "whole", inner, aligned, ", ".join(f"{c} long" for c in results)
-                     + ", groups string, rest array<struct<pair: long, n: long>>")
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, count, best = held.value
+        for batch in batches:
+            found = Alignment(*batch.columns[-2:], first, second)
+            at = np.searchsorted(pairs, found.pairs)
+            there = np.append(pairs, -1)[at] == found.pairs
+            sums = [found.per_text(np.where(there, np.append(v, 0)[at], 0)[found.codes] * found.times, found.places) for v in (best, count)]
+            rare = ~there[found.codes]
+            rest = pa.StructArray.from_arrays([pa.array(found.pairs[found.codes[rare]]), pa.array(found.times[rare])], ["pair", "n"])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-2], *map(pa.array, (found.n_a, found.n_b, np.bincount(found.text_of, minlength=len(batch)),
+                                                      found.per_text(found.links, found.text_of), *sums)),
+                 found.written(), lists(rest, np.bincount(found.places[rare], minlength=len(batch)))], [*inner, *results, "groups", "rest"])
+        release_memory()
+
+    schema = ", ".join([*(f"{n} {encoded.schema[n].dataType.simpleString()}" for n in inner), *(f"{c} long" for c in results),
+                        "groups string, rest array<struct<pair: long, n: long>>"])
+    made = encoded.select(*inner, "a", "b").mapInArrow(measure, schema)
     if counts.count() > COMMON:
-        made = with_rare(materialise(spark, made, "aligned"), counts.select("pair", F.col("n").alias("count"), "best"), "pair",
-                         {"n_best": "best", "count_sum": "count"})
-    return made.select(*[F.col(n).alias(k) for k, n in zip(keep, inner[1:])], *results, "groups")
+        made = with_rare(materialise(spark, made, "aligned"), counts, "pair", {"n_best": "best", "count_sum": "count"})
+    return made.select(*[F.col(n).alias(k) for n, k in zip(inner[1:], keep)], *results, "groups")

@@ -70,9 +70,9 @@ def byte_table(path: str) -> pa.BinaryArray:
     return pa.array(tokens, pa.binary())
 
 
-def token_bytes(ids: pa.ListArray, vocabulary: str) -> pa.BinaryArray:
-    """The bytes that each list of ids stands for."""
-    pieces = byte_table(vocabulary).take(ids.flatten())
+def token_bytes(ids: pa.ListArray, table: pa.BinaryArray) -> pa.BinaryArray:
+    """The bytes that each list of ids stands for; ``table`` has those of each id."""
+    pieces = table.take(ids.flatten())
     _, bounds, data = pieces.buffers()
     sizes = pc.fill_null(ids.value_lengths(), 0).to_numpy()
     ends = np.frombuffer(bounds, np.int32)[np.concatenate([[0], np.cumsum(sizes)])]
@@ -123,6 +123,18 @@ def chunk_ids(chunks: list[bytes], vocabulary: str) -> list[bytes]:
     return found
 
 
+def text_ids(texts: pa.StringArray, vocabulary: str) -> pa.ListArray:
+    """Token ids of each text."""
+    cut = Cut(texts, chunk_bounds)
+    ids = chunk_ids(cut.distinct.to_pylist(), vocabulary)
+    sizes = np.array(list(map(len, ids)), np.int64) // 4
+    flat = np.frombuffer(b"".join(ids), np.int32)
+    taken = sizes[cut.codes]
+    ends = np.concatenate([[0], np.cumsum(taken)])
+    at = np.repeat((np.cumsum(sizes) - sizes)[cut.codes] - ends[:-1], taken) + np.arange(ends[-1])
+    return lists(flat[at], np.diff(ends[np.concatenate([[0], np.cumsum(cut.sizes)])]))
+
+
 def encode_texts(rows: DataFrame, vocabulary: str, keep: list[str], text: str = "text",
                  offsets: bool = False) -> DataFrame:
     """Token ids of every whole text, decoded again: columns ``keep``, ``ids``, ``decoded``; one row per input row.
@@ -135,15 +147,8 @@ def encode_texts(rows: DataFrame, vocabulary: str, keep: list[str], text: str =
     ids.  Repeated rows stay; other columns are ignored.
     """
     def encoded(texts: pa.StringArray) -> dict:
-        cut = Cut(texts, chunk_bounds)
-        ids = chunk_ids(cut.distinct.to_pylist(), vocabulary)
-        sizes = np.array(list(map(len, ids)), np.int64) // 4
-        flat = np.frombuffer(b"".join(ids), np.int32)
-        taken = sizes[cut.codes]
-        ends = np.concatenate([[0], np.cumsum(taken)])
-        at = np.repeat((np.cumsum(sizes) - sizes)[cut.codes] - ends[:-1], taken) + np.arange(ends[-1])
-        found = lists(flat[at], np.diff(ends[np.concatenate([[0], np.cumsum(cut.sizes)])]))
-        return {"ids": found, "decoded": token_bytes(found, vocabulary)}
+        found = text_ids(texts, vocabulary)
+        return {"ids": found, "decoded": token_bytes(found, byte_table(vocabulary))}
 
     def placed(texts: pa.StringArray) -> dict:
         found = [tokenizer(vocabulary).encode(t, add_special_tokens=False) for t in texts.to_pylist()]
@@ -165,6 +170,6 @@ def decode_ids(rows: DataFrame, vocabulary: str, ids: str = "ids", decoded: str
     """
     @F.arrow_udf("binary")
     def read_back(lists_of_ids: pa.Array) -> pa.Array:
-        return token_bytes(lists_of_ids, vocabulary)
+        return token_bytes(lists_of_ids, byte_table(vocabulary))
 
     return rows.withColumn(decoded, read_back(F.col(ids)))
