@@ -32,6 +32,8 @@ PIECE = 1 << 17
 LISTED = 1 << 12
 #: Most frequent pairs that every worker holds (24 bytes each).
 COMMON = 500_000
+#: Ids of one tokenizer that are aligned at once; a longer text is aligned alone.
+ALIGNED = 250_000
 #: Pairs that a task gathers before it adds up their texts.
 HELD = 2_000_000
 
@@ -157,6 +159,16 @@ class Alignment:
         return pc.binary_join(lists(groups, np.bincount(self.text_of, minlength=len(self.n_a))), ";")
 
 
+def portions(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that its id lists in ``column`` have about ``ALIGNED`` ids in each part."""
+    part = np.cumsum(batch.column(column).value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)) // ALIGNED
+    starts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(batch)]
+    for begin, end in zip(starts, starts[1:]):
+        if end > begin:
+            yield batch.slice(begin, end - begin)
+    release_memory()
+
+
 def pair_counts(encoded: DataFrame, first: str, second: str) -> DataFrame:
     """Every linked pair of ids (``pair``), the ``count`` of rows that have it, and whether that is its first id's highest (``best``)."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,8 +181,8 @@ def pair_counts(encoded: DataFrame, first: str, second: str) -> DataFrame:
         def passed_on(pairs: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(count)], ["pair", "count"])
 
-        for batch in batches:
-            found = Alignment(batch.column(0), batch.column(1), first, second)
+        for part in (part for batch in batches for part in portions(batch, 0)):
+            found = Alignment(*part.columns, first, second)
             held.append((found.pairs, found.texts_with()))
             if sum(len(p) for p, _ in held) > HELD:
                 held = [added()]
@@ -178,7 +190,6 @@ def pair_counts(encoded: DataFrame, first: str, second: str) -> DataFrame:
                     yield passed_on(*held.pop())
         if held:
             yield passed_on(*added())
-        release_memory()
 
     width = len(piece_model(second)[1])
     counts = encoded.select("a", "b").mapInArrow(gather, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count"))
@@ -209,18 +220,17 @@ def align_tokenizers(rows: DataFrame, first: str, second: str, keep: list[str],
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, count, best = held.value
-        for batch in batches:
-            found = Alignment(*batch.columns[-2:], first, second)
+        for part in (part for batch in batches for part in portions(batch, len(inner))):
+            found = Alignment(*part.columns[-2:], first, second)
             at = np.searchsorted(pairs, found.pairs)
             there = np.append(pairs, -1)[at] == found.pairs
             sums = [found.per_text(np.where(there, np.append(v, 0)[at], 0)[found.codes] * found.times, found.places) for v in (best, count)]
             rare = ~there[found.codes]
             rest = pa.StructArray.from_arrays([pa.array(found.pairs[found.codes[rare]]), pa.array(found.times[rare])], ["pair", "n"])
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-2], *map(pa.array, (found.n_a, found.n_b, np.bincount(found.text_of, minlength=len(batch)),
+                [*part.columns[:-2], *map(pa.array, (found.n_a, found.n_b, np.bincount(found.text_of, minlength=len(part)),
                                                       found.per_text(found.links, found.text_of), *sums)),
-                 found.written(), lists(rest, np.bincount(found.places[rare], minlength=len(batch)))], [*inner, *results, "groups", "rest"])
-        release_memory()
+                 found.written(), lists(rest, np.bincount(found.places[rare], minlength=len(part)))], [*inner, *results, "groups", "rest"])
 
     schema = ", ".join([*(f"{n} {encoded.schema[n].dataType.simpleString()}" for n in inner), *(f"{c} long" for c in results),
                         "groups string, rest array<struct<pair: long, n: long>>"])
