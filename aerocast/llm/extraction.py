@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import csv
 import re
+from collections import Counter
 from html import unescape
 from importlib.resources import files
 from itertools import groupby
@@ -20,10 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerocast.llm.texts import map_texts
 
-#: Comments, elements without text for readers, and tags.
+#: Comments, elements without text for readers, and tags.  What the page never closes goes on to its end, as in
+#: browsers, and nothing is tried twice, so a page is read in one pass.  Quotes count behind an equals sign only.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|svg|select|textarea|button|iframe)\b.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|svg|select|textarea|button|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"|<[!?][^>]*+(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))|[^>])*+)(?:>|\Z)", re.S | re.I)
 #: Tags inside a line of text; all others begin a new block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
@@ -38,7 +41,7 @@ SIDE_NAMES = frozenset(
     "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 #: Names that tell what the page around has or lacks, such as "has-sidebar".
 LAYOUT = re.compile(r"(?<![\w-])(?:has|no|with|without)[-_][\w-]*")
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+NAMED = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 Block = tuple[str, int, int, bool, bool]  # text, words, linked words, beside the article, inside it
 
@@ -62,6 +65,7 @@ def text_blocks(html: str) -> list[Block]:
     """The page's text blocks in order, with references decoded and white space made one space."""
     blocks, parts, linked = [], [], []
     opened: list[tuple[str, bool, bool]] = []  # tag, beside, inside
+    depth = Counter()  # how many elements of each tag are open
     in_link = False
 
     def close_block():
@@ -93,17 +97,19 @@ def text_blocks(html: str) -> list[Block]:
         close_block()
         in_link = False
         if m[2]:
-            for i in range(len(opened) - 1, -1, -1):
-                if opened[i][0] == tag:
-                    del opened[i:]
+            while depth[tag]:
+                depth[opened[-1][0]] -= 1
+                if opened.pop()[0] == tag:
                     break
         elif tag not in VOID and not m[4].endswith("/"):
             _, side, main = opened[-1] if opened else ("", False, False)
             if tag in ("p", "li") and opened and opened[-1][0] == tag:  # closed by the next one
                 opened.pop()
+                depth[tag] -= 1
                 _, side, main = opened[-1] if opened else ("", False, False)
-            in_article = tag == "article" and any(o[0] == tag for o in opened)
+            in_article = tag == "article" and depth[tag] > 0
             opened.append((tag, side or is_side(tag, m[4], main, in_article), main or tag in MAIN_TAGS))
+            depth[tag] += 1
     add(html[at:])
     close_block()
     return blocks
