@@ -15,15 +15,17 @@ from aerocast.llm.texts import small_side
 from aerocast.session import materialise
 
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+#: A match begins where a run of its first characters does, or right behind the match before it (\\G), so that
+#: a long run is read once and not from each of its characters.
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++",
-    "ip": r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: What a text must hold for a pattern to be tried.
 NEEDED = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-WORD = r"\p{L}{4,}"
+WORD = r"\p{L}++"
 #: In the order of spans that start together.
 KINDS = (*PATTERNS, "term")
 
