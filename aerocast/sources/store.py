@@ -36,8 +36,11 @@ class ObservationStore:
         rows = self.spark.read.schema(LOAD_SCHEMA).parquet(f"{self.append_path}/load-*")
         if but:
             rows = rows.where(~F.contains(F.col("_metadata.file_path"), F.lit(f"/{but}/")))
-        newest = F.max_by(F.struct(*LOAD_SCHEMA.fieldNames()), F.coalesce("revision", F.lit(-1))).alias("row")
-        return normalise_readings(rows.groupBy(F.col("city").alias("c"), F.col("timestamp").alias("t")).agg(newest).select("row.*"))
+        # City and time stay grouping keys in the result, so a later filter on them reaches the files.
+        others = [c for c in LOAD_SCHEMA.fieldNames() if c not in ("city", "timestamp")]
+        newest = F.max_by(F.struct(*others), F.coalesce("revision", F.lit(-1))).alias("row")
+        return normalise_readings(rows.groupBy("city", "timestamp").agg(newest).select("city", "timestamp", "row.*").select(
+            *LOAD_SCHEMA.fieldNames()))
 
     def appended(self) -> DataFrame:
         return self.loads().select(*STORED_FIELDS)

@@ -99,13 +99,13 @@ def read_cities(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Landed history responses, once per response id (re-landed copies are identical)."""
-    return _read(spark, path, ARCHIVE_SCHEMA).dropDuplicates(["response_id"])
+    """Landed history responses as they are; some were landed twice.  Remove copies after parsing, so that no body is shuffled."""
+    return _read(spark, path, ARCHIVE_SCHEMA)
 
 
 def read_polls(spark: SparkSession, path: str) -> DataFrame:
-    """Landed live polls, once per poll id (re-delivered copies are identical)."""
-    return _read(spark, path, POLLS_SCHEMA).dropDuplicates(["poll_id"])
+    """Landed live polls as they are; some were delivered twice.  Remove copies after parsing, as for responses."""
+    return _read(spark, path, POLLS_SCHEMA)
 
 
 def read_forecasts(spark: SparkSession, path: str) -> DataFrame:

@@ -85,7 +85,7 @@ class LiveIngest:
     # -- one micro-batch ---------------------------------------------------------
     def process(self, batch: DataFrame, epoch: int) -> None:
         load = f"load-{self.run_id}-{epoch:010d}"
-        checked = live.checked_polls(batch.dropDuplicates(["poll_id"]))
+        checked = live.checked_polls(batch)
         checked = session.materialise(self.spark, checked, "live-batch")
         live.poll_rejects(checked).write.mode("overwrite").parquet(f"{self.work}/quarantine/epoch={epoch}")
         live.candidates(checked, self.cities).write.mode("overwrite").parquet(f"{self.work}/candidates/epoch={epoch}")

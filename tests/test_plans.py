@@ -4,9 +4,12 @@ relational jobs run no Python."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import re
 
-from aerocast.plans import features, issued, reports
+from aerocast.plans import backfill, features, issued, live, reports
+from aerocast.sources import store
 from conftest import data_root
 
 
@@ -39,3 +42,25 @@ def test_feature_jobs_run_no_python(spark):
     d = os.path.join(data_root(), "sf0.001")
     for job in (features.training_features, features.serving_features, reports.daily_trend):
         assert "Python" not in plan(job(spark, d))
+
+
+def shuffled_columns(p: str) -> str:
+    """What the plan's exchanges carry, as the output of the nodes below them."""
+    lines = p.splitlines()
+    return "\n".join(below for line, below in zip(lines, lines[1:]) if "Exchange" in line)
+
+
+def test_payload_texts_are_parsed_where_they_are_read(spark):
+    d = os.path.join(data_root(), "sf0.001")
+    for job in (backfill.scan_weather_payloads, backfill.join_feeds, live.coerce_numeric, live.pick_current_hour, live.parse_timestamps,
+                live.union_series):
+        p = plan(job(spark, d))
+        assert "Exchange" in p and not re.search(r"body#|_json#", shuffled_columns(p).replace("from_json(", "")), job.__name__
+    assert plan(live.coerce_numeric(spark, d)).split("Initial Plan")[-1].count("FileScan") == 2
+
+
+def test_a_time_range_reaches_the_base_table_and_the_loads(spark, tmp_path):
+    s = store.ObservationStore(spark, os.path.join(data_root(), "sf0.001", "readings.parquet"), str(tmp_path / "loads"))
+    s.append(s.base().limit(5))
+    p = plan(s.keys_between(dt.datetime(2025, 5, 1), dt.datetime(2025, 5, 2)))
+    assert p.count("GreaterThanOrEqual(timestamp") == p.count("FileScan") == 2
