@@ -78,12 +78,12 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """Digests of every document's token ids and of the bytes that they decode to."""
+    """Digests of every document's token ids and of the bytes that they decode to, and the characters that each token covers."""
     ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
-    return tokenization.encode_texts(read(spark, folder, "documents"), ranks, ["doc_id"]).select(
+    return tokenization.encode_texts(read(spark, folder, "documents"), ranks, ["doc_id"], offsets=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         digest(F.btrim(F.to_json("ids"), F.lit("[]"))).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"), "starts", "ends")
 
 
 def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:

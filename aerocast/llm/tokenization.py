@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerocast.llm.texts import SPACE, Cut, lists, map_texts
+from aerocast.llm.texts import SPACE, Cut, lists, map_texts, text_bytes
 
 #: How texts are cut into pieces before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -139,27 +139,28 @@ def encode_texts(rows: DataFrame, vocabulary: str, keep: list[str], text: str =
                  offsets: bool = False) -> DataFrame:
     """Token ids of every whole text, decoded again: columns ``keep``, ``ids``, ``decoded``; one row per input row.
 
-    ``decoded`` has the bytes that the ids stand for.  With ``offsets`` the columns
-    after ``ids`` are ``starts`` and ``ends`` instead.
-
-    ``starts`` and ``ends`` are the code points that each token covers; the
+    ``decoded`` has the bytes that the ids stand for.  With ``offsets`` the columns ``starts`` and
+    ``ends`` follow: the code points that each token covers; the
     tokens of a split character all cover it.  A null or empty text has no
     ids.  Repeated rows stay; other columns are ignored.
     """
     def encoded(texts: pa.StringArray) -> dict:
-        found = text_ids(texts, vocabulary)
-        return {"ids": found, "decoded": token_bytes(found, byte_table(vocabulary))}
-
-    def placed(texts: pa.StringArray) -> dict:
-        found = [tokenizer(vocabulary).encode(t, add_special_tokens=False) for t in texts.to_pylist()]
-        sizes = [len(e) for e in found]
-        spans = np.array([s for e in found for s in e.offsets], np.int32).reshape(-1, 2)
-        return {"ids": lists(np.fromiter((i for e in found for i in e.ids), np.int32), sizes),
-                "starts": lists(spans[:, 0].copy(), sizes), "ends": lists(spans[:, 1].copy(), sizes)}
-
-    if offsets:
-        return map_texts(rows, text, keep, placed, "ids array<int>, starts array<int>, ends array<int>")
-    return map_texts(rows, text, keep, encoded, "ids array<int>, decoded binary")
+        found, table = text_ids(texts, vocabulary), byte_table(vocabulary)
+        made = {"ids": found, "decoded": token_bytes(found, table)}
+        return {**made, **character_offsets(texts, found, table)} if offsets else made
+
+    return map_texts(rows, text, keep, encoded, "ids array<int>, decoded binary" + ", starts array<int>, ends array<int>" * offsets)
+
+
+def character_offsets(texts: pa.StringArray, ids: pa.ListArray, table: pa.BinaryArray) -> dict[str, pa.ListArray]:
+    """First and last code point (exclusive) of each token, from the bytes of the texts and the tokens' sizes."""
+    data, bounds = text_bytes(texts)
+    characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])  # begun before each byte
+    sizes = pc.binary_length(table).to_numpy()[ids.flatten().to_numpy()]
+    ends, counts = np.cumsum(sizes, dtype=np.int64), pc.fill_null(ids.value_lengths(), 0).to_numpy()
+    before = np.repeat(characters[bounds[:-1]], counts)
+    return {"starts": lists((characters[ends - sizes + 1] - 1 - before).astype(np.int32), counts),
+            "ends": lists((characters[ends] - before).astype(np.int32), counts)}
 
 
 def decode_ids(rows: DataFrame, vocabulary: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
