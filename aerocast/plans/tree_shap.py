@@ -1,4 +1,4 @@
-"""Per-row Shapley attributions of MLlib tree ensembles (interventional TreeSHAP).
+"""Per-row Shapley attributions of saved tree ensembles (interventional TreeSHAP).
 
 For one row x and one background row r, a tree's prediction as a function
 of which inputs come from x (the rest from r) is a sum over leaves.  A leaf
@@ -22,6 +22,15 @@ from math import factorial
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from aerocast import session
+from aerocast.config import BASE_INPUTS, KEY, TS
+from aerocast.operators import series as ops
+from aerocast.plans import features as fe
+from aerocast.plans import registry, saved_models
+from aerocast.plans.dataset import complete
+from aerocast.sources.tables import Tables
 
 
 @dataclass
@@ -66,44 +75,54 @@ def predict(tree: Tree, x: np.ndarray) -> float:
     return float(tree.value[i])
 
 
-def tree_shap(tree: Tree, x: np.ndarray, r: np.ndarray, out: np.ndarray, weight: float = 1.0) -> None:
-    """Add ``weight`` times the Shapley values of x against reference r to ``out``."""
-    def walk(i: int, from_x: tuple, from_r: tuple) -> None:
-        f = tree.feature[i]
+@dataclass
+class Leaf:
+    """A leaf's value and, for each input on the way to it, the range (above ``low``, up to ``high``) that leads there."""
+    value: float
+    inputs: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    def admits(self, x: np.ndarray) -> np.ndarray:
+        """Which inputs of each row (last axis) lie in their range; a missing value takes the upper side of each split."""
+        at = np.where(np.isnan(x), np.inf, x)[..., self.inputs]
+        return (at > self.low) & (at <= self.high)
+
+
+def leaves(tree: Tree) -> list[Leaf]:
+    found, stack = [], [(tree.root, {})]
+    while stack:
+        i, ranges = stack.pop()
+        f = int(tree.feature[i])
         if f < 0:
-            a, b = len(from_x), len(from_r)
-            if a + b == 0:
-                return
-            v = weight * tree.value[i]
-            if a:
-                w = v * factorial(a - 1) * factorial(b) / factorial(a + b)
-                for k in from_x:
-                    out[k] += w
-            if b:
-                w = v * factorial(a) * factorial(b - 1) / factorial(a + b)
-                for k in from_r:
-                    out[k] -= w
-            return
-        gx = tree.left[i] if x[f] <= tree.threshold[i] else tree.right[i]
-        gr = tree.left[i] if r[f] <= tree.threshold[i] else tree.right[i]
-        if gx == gr:
-            walk(gx, from_x, from_r)
-        elif f in from_x:
-            walk(gx, from_x, from_r)
-        elif f in from_r:
-            walk(gr, from_x, from_r)
-        else:
-            walk(gx, from_x + (f,), from_r)
-            walk(gr, from_x, from_r + (f,))
-    walk(tree.root, (), ())
+            low, high = np.array(list(ranges.values()), float).reshape(-1, 2).T
+            found.append(Leaf(float(tree.value[i]), np.array(list(ranges), int), low, high))
+            continue
+        low, high = ranges.get(f, (-np.inf, np.inf))
+        stack.append((tree.left[i], {**ranges, f: (low, min(high, tree.threshold[i]))}))
+        stack.append((tree.right[i], {**ranges, f: (max(low, tree.threshold[i]), high)}))
+    return found
 
 
 def ensemble_shap(trees: list[Tree], weights: list[float], x: np.ndarray, background: np.ndarray) -> np.ndarray:
-    """Mean Shapley values of x over the background rows for a weighted sum of trees."""
-    out = np.zeros(len(x))
-    for r in background:
-        for t, w in zip(trees, weights):
-            tree_shap(t, x, r, out, w)
+    """Mean Shapley values of x over the background rows for a weighted sum of trees.
+
+    Each leaf is judged for all background rows at once: where x alone meets a of
+    its ranges and the row alone meets b, and each other range is met by both, the leaf counts.
+    """
+    out, most = np.zeros(len(x)), max([len(leaf.inputs) for t in trees for leaf in leaves(t)], default=0) + 1
+    ours, theirs = np.zeros((2, most, most))
+    for a in range(most):
+        for b in range(most - a):
+            ours[a, b] = factorial(a - 1) * factorial(b) / factorial(a + b) if a else 0
+            theirs[a, b] = factorial(a) * factorial(b - 1) / factorial(a + b) if b else 0
+    for tree, weight in zip(trees, weights):
+        for leaf in leaves(tree):
+            own, row = leaf.admits(x), leaf.admits(background)
+            reached = (own | row).all(axis=1)
+            own_only, row_only = own & ~row[reached], ~own & row[reached]
+            a, b = own_only.sum(axis=1), row_only.sum(axis=1)
+            np.add.at(out, leaf.inputs, weight * leaf.value * (ours[a, b] @ own_only - theirs[a, b] @ row_only))
     return out / max(len(background), 1)
 
 
@@ -130,48 +149,35 @@ def attributions(rows: DataFrame, background: DataFrame, key: str, inputs: list[
     return rows.groupBy(key).cogroup(background.groupBy(key)).applyInPandas(explain, schema)
 
 
-def attribute_trees(spark: SparkSession, data_dir: str, params=None,
-                    horizon: int = 12, background_rows: int = 400) -> DataFrame:
-    """Shapley attributions of the short-bucket boosting model for every ready city.
+def saved_trees(nodes: DataFrame) -> list[Tree]:
+    """The trees of one saved model, given by a row per node (bounded by the model's size)."""
+    return [Tree(*[t[c].to_numpy() for c in ("feature", "threshold", "left_node", "right_node", "value")], 0)
+            for _, t in nodes.dropDuplicates(["tree", "node"]).toPandas().sort_values(["tree", "node"]).groupby("tree")]
 
-    The model is fitted on the training side with the given sizes (the
-    default boosting sizes otherwise), saved under the run folder and read back as
-    trees.  Each city's newest serving row at ``horizon`` is explained
-    against its newest ``background_rows`` serving rows, on standardised
-    inputs.  Returns (city, origin_ts, position, feature, impact).
-    """
-    from pyspark.sql import functions as F
 
-    from aerocast import session
-    from aerocast.config import BASE_INPUTS, KEY, TS
-    from aerocast.operators import series as ops
-    from aerocast.plans import features as fe
-    from aerocast.plans import models
-    from aerocast.plans.reports import configured_cities
-    from aerocast.sources.tables import Tables
+def attribute_trees(spark: SparkSession, data_dir: str, bucket: str = "short", horizon: int = 12,
+                    background_rows: int = 400) -> DataFrame:
+    """Shapley attributions of the saved tree model that serves ``bucket``, for every ready city.
 
+    Each city's newest serving row at ``horizon`` is explained against its
+    newest ``background_rows`` serving rows, on standardised inputs.  Returns
+    (city, origin_ts, position, feature, impact); a city's impacts add up to its
+    forecast minus the mean forecast of the background.
+    """
     session.prepare(spark)
     t = Tables(spark, data_dir)
-    slugs = configured_cities(t.registry())
-    prepared, _ = models.prepare(spark, t.readings(), slugs)
-    p = prepared["short"]
-    model = models.boosting(params or models.BoostingParams()).fit(p.train)
-    path = f"{session.run_dir(spark, 'tree-model')}/short"
-    model.write().save(path)
-    trees, weights = read_trees(spark, path), [float(w) for w in model.treeWeights]
-
-    def serving():  # each side gets its own plan, as co-grouping needs distinct lineages
-        return ops.newest_rows(fe.serving_feature_rows(t.readings()), background_rows).withColumn(
-            "horizon", F.lit(horizon))
-
-    names = [n for n, _ in p.inputs]
-    z = [((col - F.lit(float(m))) / F.lit(float(s))).alias(n)
-         for (n, col), m, s in zip(p.inputs, p.means, p.scales)]
-    complete = F.lit(True)
-    for c in BASE_INPUTS:
-        complete = complete & F.col(c).isNotNull()
-    rows = serving().where((F.col("pos") == 1) & complete).select(KEY, F.unix_micros(TS).alias("row_id"), *z)
-    bg = serving().select(KEY, *z)
-    out = attributions(rows, bg, KEY, names, trees, weights)
-    pos = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("feature")).cast("int")
-    return out.select(KEY, F.timestamp_micros("row_id").alias("origin_ts"), pos.alias("position"), "feature", "impact")
+    model = saved_models.newest_saved(t.saved_models())[bucket]
+    trees = saved_trees(t.saved_trees().where(F.col("model_id") == model["model_id"]))
+    if not trees:
+        raise ValueError(f"the saved {model['algorithm']} of bucket {bucket} has no trees")
+
+    def serving() -> DataFrame:  # each side gets its own plan, as co-grouping needs distinct lineages
+        return ops.newest_rows(fe.serving_feature_rows(t.readings()), background_rows).withColumn("horizon", F.lit(horizon))
+
+    names = model["features"]
+    z = [registry.zscore(x, mean, scale).alias(name) for name, x, mean, scale in zip(
+        names, registry.model_inputs(names, F.col(KEY), F.col("horizon")), model["means"], model["scales"])]
+    rows = serving().where((F.col("pos") == 1) & complete(BASE_INPUTS)).select(KEY, F.unix_micros(TS).alias("row_id"), *z)
+    out = attributions(rows, serving().select(KEY, *z), KEY, names, trees, [model["tree_weight"]] * len(trees))
+    place = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("feature")).cast("int")
+    return out.select(KEY, F.timestamp_micros("row_id").alias("origin_ts"), place.alias("position"), "feature", "impact")

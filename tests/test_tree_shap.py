@@ -4,13 +4,20 @@ from __future__ import annotations
 
 import itertools
 import math
+import os
 import tempfile
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import functions as F
 
+from aerocast.operators import series as ops
+from aerocast.plans import features as fe
+from aerocast.plans import saved_models
 from aerocast.plans import tree_shap as ts
+from aerocast.sources.tables import Tables
+from conftest import data_root
 
 
 def _model(spark, trees=3, depth=3):
@@ -67,13 +74,17 @@ def test_distributed_attributions_per_series(spark):
     assert np.allclose([got[("s1", f)] for f in "abc"], exp)
 
 
-def test_attribute_trees_job_sums_to_prediction_gap(spark):
-    import os
-
-    from aerocast.plans import models
-    from conftest import data_root
-
-    out = ts.attribute_trees(spark, os.path.join(data_root(), "sf0.001"), models.BoostingParams(3, 2, 0.1))
-    rows = out.collect()
-    assert rows and len({r.feature for r in rows}) == 29
-    assert all(r.impact == 0.0 for r in rows if r.feature == "horizon")
+def test_the_serving_model_is_explained(spark):
+    """Impacts of the forecast that is served, against the same row's difference from its background."""
+    folder = os.path.join(data_root(), "sf0.001")
+    one = ts.attribute_trees(spark, folder, background_rows=1).toPandas()
+    assert len(one) and (one.impact == 0).all()  # a row against itself
+    two = ts.attribute_trees(spark, folder, background_rows=2).toPandas()
+    assert len(set(two.feature)) == 29 and (two[two.feature == "horizon"].impact == 0).all()
+    t = Tables(spark, folder)
+    model = saved_models.newest_saved(t.saved_models())
+    newest = ops.newest_rows(fe.serving_feature_rows(t.readings()), 2).withColumnRenamed("timestamp", "origin_ts").withColumn(
+        "horizon", F.lit(12).cast("long"))
+    served = saved_models.scored(newest, model, t.saved_trees(), t.saved_layers()).toPandas().sort_values("origin_ts").groupby("city").predicted_aqi
+    gap = (served.last() - served.first()) / 2
+    assert np.allclose(two.groupby("city").impact.sum().loc[gap.index], gap, atol=1e-9)
