@@ -65,7 +65,10 @@ def assert_same(sdf, con, sql: str, digits: int = 9, rel: float = 1e-7) -> None:
     assert list(sdf.columns) == cols, (sdf.columns, cols)
     a = spark_rows(sdf, digits)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} duckdb {len(b)}"
-    coarse = lambda r: tuple((x is None, str(round(x, 3) if isinstance(x, float) else x)) for x in r)
+
+    def coarse(r):
+        return tuple((x is None, str(round(x, 3) if isinstance(x, float) else x)) for x in r)
+
     a, b = sorted(a, key=coarse), sorted(b, key=coarse)
     diffs = [(x, y) for x, y in zip(a, b) if not all(_close(p, q, rel) for p, q in zip(x, y))]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"

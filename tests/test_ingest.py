@@ -19,7 +19,9 @@ from conftest import data_root
 def test_store_first_write_wins(spark):
     base = tempfile.mkdtemp(prefix="aerocast-store-")
     t0 = dt.datetime(2024, 1, 1)
-    row = lambda ts, v: (ts, "a", v, *[None] * 10, 0, 0, 1, 1, 0.0, None)
+    def row(ts, v):
+        return (ts, "a", v, *[None] * 10, 0, 0, 1, 1, 0.0, None)
+
     spark.createDataFrame([row(t0, 10.0)], READINGS_SCHEMA).write.parquet(f"{base}/readings.parquet")
     store = ObservationStore(spark, f"{base}/readings.parquet", f"{base}/appended")
     incoming = spark.createDataFrame([row(t0, 99.0), row(t0 + dt.timedelta(hours=1), 20.0)], READINGS_SCHEMA)

@@ -44,7 +44,10 @@ def test_additive_and_equal_to_brute_force(spark):
     w = [1.0 / len(trees)] * len(trees)
     row, bg = x[3], x[10:40]
     phi = ts.ensemble_shap(trees, w, row, bg)
-    f = lambda v: sum(wi * ts.predict(t, v) for t, wi in zip(trees, w))
+
+    def f(v):
+        return sum(wi * ts.predict(t, v) for t, wi in zip(trees, w))
+
     assert math.isclose(phi.sum(), f(row) - np.mean([f(r) for r in bg]), abs_tol=1e-9)
     k = len(row)
 
