@@ -136,14 +136,11 @@ def attributions(rows: DataFrame, background: DataFrame, key: str, inputs: list[
     names = list(inputs)
 
     def explain(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty:
-            return pd.DataFrame({key: [], "row_id": [], "feature": [], "impact": []})
         bg = right[names].to_numpy(dtype=float)
-        out = []
-        for _, row in left.iterrows():
-            phi = ensemble_shap(trees, weights, row[names].to_numpy(dtype=float), bg)
-            out.append(pd.DataFrame({key: row[key], "row_id": row["row_id"], "feature": names, "impact": phi}))
-        return pd.concat(out, ignore_index=True)
+        impacts = [ensemble_shap(trees, weights, x, bg) for x in left[names].to_numpy(dtype=float)]
+        # Columns keep their types where a series has a background but no row to explain.
+        return left[[key, "row_id"]].loc[left.index.repeat(len(names))].assign(
+            feature=np.array(names * len(left), object), impact=np.array(impacts, float).ravel())
 
     schema = f"{key} string, row_id long, feature string, impact double"
     return rows.groupBy(key).cogroup(background.groupBy(key)).applyInPandas(explain, schema)

@@ -77,6 +77,13 @@ def test_distributed_attributions_per_series(spark):
     assert np.allclose([got[("s1", f)] for f in "abc"], exp)
 
 
+def test_a_series_without_a_row_to_explain_gives_no_rows(spark):
+    stump = ts.Tree(np.array([0, -1, -1]), np.array([1.0, 0, 0]), np.array([1, -1, -1]), np.array([2, -1, -1]), np.array([0, 1.0, 5.0]), 0)
+    rows = spark.createDataFrame([("s1", 1, 0.0)], "city string, row_id long, a double")
+    bg = spark.createDataFrame([("s1", 2.0), ("s2", 0.0)], "city string, a double")
+    assert [tuple(r) for r in ts.attributions(rows, bg, "city", ["a"], [stump], [1.0]).collect()] == [("s1", 1, "a", -4.0)]
+
+
 def test_the_serving_model_is_explained(spark):
     """Impacts of the forecast that is served, against the same row's difference from its background."""
     folder = os.path.join(data_root(), "sf0.001")
