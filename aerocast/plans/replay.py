@@ -4,7 +4,7 @@ Every day's ridge model is trained on what was known that morning: examples
 whose label time lies before the day.  The ridge equations are sums over
 examples, so those of one day are the running sum of what each label day adds:
 
-1. a row per series, hour, bucket and label day holds the sums of its labels;
+1. a row per series and hour holds its inputs and all its labels, written once;
 2. tasks add these up to one matrix of products per bucket and label day;
    rows are stored by time, so each task meets few days;
 3. the matrices' cells are summed over the days before, one window per cell,
@@ -13,21 +13,26 @@ examples, so those of one day are the running sum of what each label day adds:
 5. a row's predictions for all its horizons differ by one slope, so the day's
    examples are scored without copying rows.
 
+Labels are read as whole arrays, never one by one.
+
 No training row is read again for a later day.  Inputs are centred on typical
 values first, so that the products keep their precision.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerocast import session
-from aerocast.config import BASE_INPUTS, KEY, TS
+from aerocast.config import BASE_INPUTS, BUCKETS, KEY, TS
 from aerocast.plans import dataset as ds
 from aerocast.plans import features as fe
 from aerocast.plans.reports import configured_cities
@@ -38,7 +43,18 @@ HELD_MATRICES = 5_000
 #: Models (three a day, 300 bytes each) that may be broadcast.
 BROADCAST_MODELS = 200_000
 
-LABEL_SUMS = ["n", "sum_h", "sum_hh", "sum_y", "sum_hy"]
+
+def matrix(column: pa.Array) -> np.ndarray:
+    """A column of equally long lists of doubles as rows of a matrix, null as NaN."""
+    return column.flatten().to_numpy(zero_copy_only=False).astype(float, copy=False).reshape(len(column), -1)
+
+
+def by_day(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    """Each day that rows of the batch start on, counted from 1970, and the places of its rows."""
+    day = batch["day"].to_numpy()
+    order = np.argsort(day, kind="stable")
+    days, starts = np.unique(day[order], return_index=True)
+    yield from zip(days.tolist(), np.split(order, starts[1:]))
 
 
 def day_products(k: int):
@@ -49,28 +65,39 @@ def day_products(k: int):
     """
     triangle = np.triu_indices(k + 3)
 
-    def products(day: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        x = day[[f"x{i}" for i in range(k)]].to_numpy(float)
-        n, h, hh, y, hy = day[LABEL_SUMS].to_numpy(float).T
+    def products(x: np.ndarray, y: np.ndarray, known: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        used = known.any(axis=1)
+        x, y, known = x[used], y[used], known[used].astype(float)
+        y = np.where(known > 0, y, 0.0)
         left, cells = np.column_stack([np.ones(len(x)), x]), np.zeros((k + 3, k + 3))
-        cells[:k + 1, :k + 1] = left.T @ (left * n[:, None])
-        cells[:k + 1, k + 1], cells[:k + 1, k + 2] = left.T @ h, left.T @ y
-        cells[k + 1, k + 1:] = hh.sum(), hy.sum()
+        cells[:k + 1, :k + 1] = left.T @ (left * known.sum(axis=1)[:, None])
+        cells[:k + 1, k + 1], cells[:k + 1, k + 2] = left.T @ (known @ h), left.T @ y.sum(axis=1)
+        cells[k + 1, k + 1:] = (known @ (h * h)).sum(), (y @ h).sum()
         return cells[triangle], np.concatenate([x.min(0), (-x).min(0)])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict = {}
 
-        def passed_on() -> pd.DataFrame:
-            rows = [(*day, sums.tolist(), ends.tolist()) for day, (sums, ends) in held.items()]
-            return pd.DataFrame(rows, columns=["bucket", "date", "sums", "ends"])
+        def passed_on() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({
+                "bucket": pa.array([b for b, _ in held], pa.string()), "date": pa.array([d for _, d in held], pa.int32()).cast(pa.date32()),
+                "sums": pa.array([s.tolist() for s, _ in held.values()], pa.list_(pa.float64())),
+                "ends": pa.array([e.tolist() for _, e in held.values()], pa.list_(pa.float64()))})
 
         for batch in batches:
-            for day, part in batch.groupby(["bucket", "date"]):
-                sums, ends = products(part)
-                if day in held:
-                    sums, ends = held[day][0] + sums, np.minimum(held[day][1], ends)
-                held[day] = sums, ends
+            x, targets, hour = matrix(batch["x"]), matrix(batch["targets"]), batch["hour"].to_numpy()
+            for day, at in by_day(batch):
+                for bucket, low, high in BUCKETS:
+                    h, y = np.arange(low, high + 1), targets[at, low - 1:high]
+                    known, ahead = ~np.isnan(y), (hour[at, None] + h) // 24
+                    for days in range(low // 24, (23 + high) // 24 + 1):
+                        falls = known & (ahead == days)
+                        if falls.any():
+                            sums, ends = products(x[at], y, falls, h.astype(float))
+                            if (bucket, day + days) in held:
+                                before = held[bucket, day + days]
+                                sums, ends = before[0] + sums, np.minimum(before[1], ends)
+                            held[bucket, day + days] = sums, ends
             if len(held) > HELD_MATRICES:
                 yield passed_on()
                 held.clear()
@@ -97,15 +124,9 @@ def solve_day(sums: np.ndarray, ends: np.ndarray, k: int, alpha: float) -> tuple
     return int(n), float(start - weights @ mean), weights
 
 
-def by_label_day(rows: DataFrame, inputs: list[Column]) -> DataFrame:
-    """Label sums of each row, bucket and day that labels fall on, with the row's ``inputs`` as ``x0``, ``x1``, ..."""
-    day = lambda h: F.floor((F.hour(TS) + h) / 24).cast("int")
-    halves = F.transform(F.array(F.lit(0), F.lit(1)), lambda i: F.struct(
-        (day(F.col("labels")[0]["h"]) + i).alias("ahead"),
-        F.filter("labels", lambda x: day(x["h"]) == day(F.col("labels")[0]["h"]) + i).alias("known")))
-    found = ds.labelled(rows, KEY, TS, *BASE_INPUTS).select("*", F.inline(halves)).where(F.size("known") > 0)
-    return found.select("bucket", F.date_add(F.to_date(TS), F.col("ahead")).alias("date"),
-                        *[x.alias(f"x{i}") for i, x in enumerate(inputs)], *ds.label_sums("known"))
+def with_day(rows: DataFrame, *columns: Column) -> DataFrame:
+    """``columns`` and ``targets`` of each row, and the ``day`` and ``hour`` it starts on."""
+    return rows.select(F.unix_date(F.to_date(TS)).alias("day"), F.hour(TS).alias("hour"), "targets", *columns)
 
 
 def daily_models(rows: DataFrame, inputs: list[Column], alpha: float = ds.RIDGE_ALPHA) -> DataFrame:
@@ -114,7 +135,7 @@ def daily_models(rows: DataFrame, inputs: list[Column], alpha: float = ds.RIDGE_
     Only days up to the last label day have a model, and only if a label precedes them.
     """
     k = len(inputs)
-    parts = by_label_day(rows, inputs).mapInPandas(
+    parts = with_day(rows, F.array(*inputs).alias("x")).mapInArrow(
         day_products(k), "bucket string, date date, sums array<double>, ends array<double>")
     cells = parts.select("bucket", "date", F.posexplode(F.concat("sums", "ends")).alias("cell", "x")).groupBy(
         "bucket", "date", "cell").agg(F.sum("x").alias("total"), F.min("x").alias("least"))
@@ -138,6 +159,24 @@ def daily_models(rows: DataFrame, inputs: list[Column], alpha: float = ds.RIDGE_
     return models.withColumn("date", F.explode(F.sequence(F.date_add("date", 1), F.col("next")))).drop("next")
 
 
+def squared_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per bucket and day: labels of the day's rows, and the squared errors of the day's model and of the row's own AQI."""
+    found: dict = defaultdict(lambda: np.zeros(3))
+    for batch in batches:
+        targets, levels, slopes, aqi = matrix(batch["targets"]), matrix(batch["levels"]), matrix(batch["slopes"]), batch["aqi"].to_numpy()
+        for day, at in by_day(batch):
+            for i, (bucket, low, high) in enumerate(BUCKETS):
+                y, level, slope = targets[at, low - 1:high], levels[at, i, None], slopes[at, i, None]
+                known = ~np.isnan(y)
+                if known.any() and not np.isnan(level).all():
+                    guess = np.maximum(level + slope * np.arange(low, high + 1), 0.0)
+                    found[bucket, day] += known.sum(), ((guess - y)[known] ** 2).sum(), ((aqi[at, None] - y)[known] ** 2).sum()
+    n, error, naive = np.array(list(found.values())).reshape(-1, 3).T
+    yield pa.RecordBatch.from_pydict({
+        "bucket": pa.array([b for b, _ in found], pa.string()), "date": pa.array([d for _, d in found], pa.int32()).cast(pa.date32()),
+        "n": pa.array(n.astype(np.int64)), "error": pa.array(error), "naive": pa.array(naive)})
+
+
 def replay(readings: DataFrame, slugs: list[str], alpha: float = ds.RIDGE_ALPHA) -> DataFrame:
     """Errors of each bucket's and day's model on the examples that start on the day, and of the row's own AQI as forecast."""
     spark = readings.sparkSession
@@ -150,21 +189,21 @@ def replay(readings: DataFrame, slugs: list[str], alpha: float = ds.RIDGE_ALPHA)
 
     models = session.materialise(spark, daily_models(rows, inputs, alpha), "daily-models")
     few = models.count() <= BROADCAST_MODELS
-    tested = ds.labelled(rows, KEY, TS, *BASE_INPUTS).withColumn("date", F.to_date(TS)).join(
-        F.broadcast(models) if few else models, ["bucket", "date"])
-    level, slope = F.col("start"), F.col("weights")[len(inputs)]
-    for i, x in enumerate(inputs):
-        level = level + F.col("weights")[i] * x
-
-    def squares(guess) -> Column:
-        return F.aggregate("labels", F.lit(0.0), lambda total, label: total + F.pow(guess(label["h"]) - label["y"], 2))
-
-    tested = tested.select("bucket", "date", "train_rows", "labels", "aqi", level.alias("level"), slope.alias("slope")).select(
-        "bucket", "date", "train_rows", F.size("labels").alias("n"),
-        squares(lambda h: F.greatest(F.col("level") + F.col("slope") * h, F.lit(0.0))).alias("error"),
-        squares(lambda h: F.col("aqi")).alias("naive"))
-    scores = tested.groupBy("bucket", "date", "train_rows").agg(
-        F.sum("n").cast("bigint").alias("test_rows"), F.sum("error").alias("error"), F.sum("naive").alias("naive"))
+    # One row per day with the models of all buckets; a bucket without one has no start.
+    served = models.groupBy("date").pivot("bucket", [b for b, _, _ in BUCKETS]).agg(
+        F.first("train_rows").alias("train_rows"), F.first("start").alias("start"), F.first("weights").alias("weights"))
+    tested = rows.join(F.broadcast(served) if few else served, F.to_date(TS) == F.col("date"))
+
+    def level(bucket: str) -> Column:
+        return reduce(lambda total, i: total + F.col(f"{bucket}_weights")[i] * inputs[i], range(len(inputs)), F.col(f"{bucket}_start"))
+
+    levels = F.array(*[level(b) for b, _, _ in BUCKETS]).alias("levels")
+    slopes = F.array(*[F.col(f"{b}_weights")[len(inputs)] for b, _, _ in BUCKETS]).alias("slopes")
+    errors = with_day(tested, F.col("aqi").cast("double").alias("aqi"), levels, slopes).mapInArrow(
+        squared_errors, "bucket string, date date, n long, error double, naive double")
+    scores = errors.groupBy("bucket", "date").agg(
+        F.sum("n").alias("test_rows"), F.sum("error").alias("error"), F.sum("naive").alias("naive")).join(
+        models.select("bucket", "date", "train_rows"), ["bucket", "date"])
     return scores.select(
         "bucket", "date", "train_rows", "test_rows", F.sqrt(F.col("error") / F.col("test_rows")).alias("rmse"),
         F.sqrt(F.col("naive") / F.col("test_rows")).alias("naive_rmse"),

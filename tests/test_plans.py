@@ -8,8 +8,9 @@ import datetime as dt
 import os
 import re
 
-from aerocast.plans import backfill, features, issued, live, reports
+from aerocast.plans import backfill, dataset, features, issued, live, replay, reports
 from aerocast.sources import store
+from aerocast.sources.tables import Tables
 from conftest import data_root
 
 
@@ -64,3 +65,9 @@ def test_a_time_range_reaches_the_base_table_and_the_loads(spark, tmp_path):
     s.append(s.base().limit(5))
     p = plan(s.keys_between(dt.datetime(2025, 5, 1), dt.datetime(2025, 5, 2)))
     assert p.count("GreaterThanOrEqual(timestamp") == p.count("FileScan") == 2
+
+
+def test_the_replay_reads_labels_as_whole_arrays(spark):
+    rows = features.training_features_with_targets(Tables(spark, os.path.join(data_root(), "sf0.001")).readings())
+    p = plan(replay.daily_models(rows, [c for _, c in dataset.model_input_columns([])[:-1]]))
+    assert "MapInArrow" in p and not re.search(r"\b(aggregate|filter)\(", p)
