@@ -71,3 +71,12 @@ def test_the_replay_reads_labels_as_whole_arrays(spark):
     rows = features.training_features_with_targets(Tables(spark, os.path.join(data_root(), "sf0.001")).readings())
     p = plan(replay.daily_models(rows, [c for _, c in dataset.model_input_columns([])[:-1]]))
     assert "MapInArrow" in p and not re.search(r"\b(aggregate|filter)\(", p)
+
+
+def test_training_sums_hold_each_hour_once_and_need_no_further_shuffle(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(session, "materialise", lambda _, df, name: written.append(df) or df)
+    readings = Tables(spark, os.path.join(data_root(), "sf0.001")).readings()
+    dataset.training_sums(readings)
+    assert "RoundRobinPartitioning" not in plan(written[0])
+    assert written[0].count() == written[0].select("city", "timestamp").distinct().count() > 0

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerocast.config import BASE_INPUTS, FILLED, MEASURES
+from aerocast.operators import series as ops
 from aerocast.plans import dataset as ds
 from aerocast.plans import features as fe
 
@@ -102,3 +103,15 @@ def test_ridge_job_equals_numpy_on_single_examples(spark):
         w = np.linalg.solve(z.T @ z + np.eye(z.shape[1]), z.T @ (y - y.mean()))
         found = got[got.bucket == bucket].sort_values("position").value.to_numpy()
         assert np.allclose(found, [y.mean(), *w], rtol=1e-6, atol=1e-6)
+
+
+def test_sums_of_later_values_skip_missing_ones(spark):
+    values = [3.0, None, 5.0, 7.0, None, None, 11.0]
+    rows = spark.createDataFrame([("a", T0 + i * H, v) for i, v in enumerate(values)], "city string, timestamp timestamp, aqi double")
+    found = rows.select("timestamp", *[c.alias(n) for n, c in ops.lead_sums("aqi", 2, 3).items()]).orderBy("timestamp").collect()
+    for i, r in enumerate(found):
+        later = [(h, values[i + h]) for h in (2, 3) if i + h < len(values) and values[i + h] is not None]
+        assert r.n == len(later) and (r.sum_y or 0) == sum(y for _, y in later)
+        if later:
+            assert (r.sum_h, r.sum_hh) == (sum(h for h, _ in later), sum(h * h for h, _ in later))
+            assert r.sum_hy == pytest.approx(sum(h * y for h, y in later), abs=1e-6)
