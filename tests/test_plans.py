@@ -8,6 +8,9 @@ import datetime as dt
 import os
 import re
 
+import pytest
+
+from aerocast import session
 from aerocast.plans import backfill, dataset, features, issued, live, replay, reports
 from aerocast.sources import store
 from aerocast.sources.tables import Tables
@@ -80,3 +83,17 @@ def test_training_sums_hold_each_hour_once_and_need_no_further_shuffle(spark, mo
     dataset.training_sums(readings)
     assert "RoundRobinPartitioning" not in plan(written[0])
     assert written[0].count() == written[0].select("city", "timestamp").distinct().count() > 0
+
+
+def test_payloads_are_not_parsed_again_by_filters(spark):
+    d = os.path.join(data_root(), "sf0.001")
+    for job in (backfill.scan_weather_payloads, backfill.join_feeds, live.quarantine_bad_payloads, live.unseen_keys):
+        assert not [line for line in plan(job(spark, d)).splitlines() if "Filter" in line and "from_json" in line], job.__name__
+
+
+@pytest.mark.parametrize("job", [backfill.backfill_history])
+def test_new_history_is_worked_out_once(spark, monkeypatch, job):
+    loads, append = [], store.ObservationStore.append
+    monkeypatch.setattr(store.ObservationStore, "append", lambda self, rows: loads.append(plan(rows)) or append(self, rows))
+    job(spark, os.path.join(data_root(), "sf0.001"))
+    assert len(loads) == 1 and "from_json" not in loads[0]
