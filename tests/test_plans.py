@@ -91,7 +91,7 @@ def test_payloads_are_not_parsed_again_by_filters(spark):
         assert not [line for line in plan(job(spark, d)).splitlines() if "Filter" in line and "from_json" in line], job.__name__
 
 
-@pytest.mark.parametrize("job", [backfill.backfill_history])
+@pytest.mark.parametrize("job", [backfill.backfill_history, backfill.append_new_observations])
 def test_new_history_is_worked_out_once(spark, monkeypatch, job):
     loads, append = [], store.ObservationStore.append
     monkeypatch.setattr(store.ObservationStore, "append", lambda self, rows: loads.append(plan(rows)) or append(self, rows))
