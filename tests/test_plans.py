@@ -85,6 +85,14 @@ def test_training_sums_hold_each_hour_once_and_need_no_further_shuffle(spark, mo
     assert written[0].count() == written[0].select("city", "timestamp").distinct().count() > 0
 
 
+def test_the_ridge_fit_reads_an_hour_once_for_all_buckets(spark, monkeypatch):
+    read, frame = [], type(spark.range(0))
+    start = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda self, *a, **k: read.append(plan(self)) or start(self, *a, **k))
+    dataset.ridge_coefficients(Tables(spark, os.path.join(data_root(), "sf0.001")).readings(), ["karachi"])
+    assert len(read) == 1 and "Generate" not in read[0] and "Join" not in read[0]
+
+
 def test_payloads_are_not_parsed_again_by_filters(spark):
     d = os.path.join(data_root(), "sf0.001")
     for job in (backfill.scan_weather_payloads, backfill.join_feeds, live.quarantine_bad_payloads, live.unseen_keys):
